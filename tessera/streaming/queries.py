@@ -67,7 +67,7 @@ def stream_command_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = stream_table(spark, tables_dir, "detection_lines")
     commands = read_table(spark, tables_dir, "search_commands")
     run_until_caught_up(jobs.start_command_alerts_stream(lines, commands, f"{root}/alerts", f"{root}/_checkpoints"))
-    return spark.read.parquet(f"{root}/alerts")
+    return jobs.read_command_alerts(spark, f"{root}/alerts")
 
 
 def stream_word_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
