@@ -20,9 +20,24 @@ from tessera.functions.text import strip_ws
 DETECTION_COLUMNS = ("object_key", "object_type", "document_id", "confidence")
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer partitions than the cluster has task slots.
+
+    Parsing JSON costs far more than moving a line, so a handful of large input splits
+    (one big file, one micro-batch) is worth redistributing before the parse. Large inputs
+    already have many splits and pass through unchanged, as do streaming inputs.
+    """
+    if lines.isStreaming:
+        return lines
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines
+    return lines.repartition(slots)
+
+
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input line with its stripped text and parse: ``keep..., line, _s, _p``."""
-    return lines.select(*keep, "line", strip_ws(F.col("line")).alias("_s")).select(
+    return spread(lines.select(*keep, "line")).select(*keep, "line", strip_ws(F.col("line")).alias("_s")).select(
         *keep, "line", "_s", R.parse_record(F.col("_s")).alias("_p")
     )
 
