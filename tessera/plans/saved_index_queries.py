@@ -106,3 +106,51 @@ def confident_search_batch(spark: SparkSession, tables_dir: str, min_confidence:
     """Every typed search answered against the postings of confident detections only."""
     confident = index.confident_postings(_detections(spark, tables_dir), min_confidence)
     return commands.run_search_commands(confident, _commands(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the saved-index queries return, over views named
+# after the tables. White space is the set of Python's str.isspace().
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+SAVED_POSTINGS_SQL = rf"""
+WITH split_lines AS (
+  SELECT source_file, line_no,
+         string_split(regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g'), chr(9)) AS f
+  FROM index_lines),
+fields AS (
+  SELECT source_file, line_no, f[1] AS object_type, f[2] AS ids FROM split_lines WHERE len(f) >= 2),
+latest AS (
+  SELECT object_type, ids,
+         row_number() OVER (PARTITION BY object_type ORDER BY source_file DESC, line_no DESC) AS rn
+  FROM fields)
+SELECT DISTINCT object_type,
+       unnest(CASE WHEN ids = '' THEN []::VARCHAR[] ELSE string_split(ids, ',') END) AS document_id
+FROM latest WHERE rn = 1
+"""
+
+SAVED_TERM_PERSON_SQL = f"WITH sp AS ({SAVED_POSTINGS_SQL}) SELECT document_id FROM sp WHERE object_type = 'person'"
+
+SAVED_AND_PERSON_CAR_SQL = f"""
+WITH sp AS ({SAVED_POSTINGS_SQL})
+SELECT document_id FROM sp WHERE object_type IN ('person', 'car')
+GROUP BY document_id HAVING count(DISTINCT object_type) = 2
+"""
+
+SAVED_OR_DOOR_DUMPSTER_GHOST_SQL = f"""
+WITH sp AS ({SAVED_POSTINGS_SQL})
+SELECT DISTINCT document_id FROM sp WHERE object_type IN ('door', 'dumpster', 'ghost')
+"""
+
+SAVED_NOT_PERSON_CAR_SQL = f"""
+WITH sp AS ({SAVED_POSTINGS_SQL})
+SELECT document_id FROM sp GROUP BY document_id
+HAVING NOT bool_or(object_type IN ('person', 'car'))
+"""
+
+SAVED_ALL_DOCUMENTS_SQL = f"WITH sp AS ({SAVED_POSTINGS_SQL}) SELECT DISTINCT document_id FROM sp"
+
+SAVED_TYPES_SQL = f"WITH sp AS ({SAVED_POSTINGS_SQL}) SELECT DISTINCT object_type FROM sp"
+
+SAVED_DOCUMENT_FREQUENCY_SQL = f"""
+WITH sp AS ({SAVED_POSTINGS_SQL}) SELECT object_type, count(*) AS n_documents FROM sp GROUP BY object_type
+"""
