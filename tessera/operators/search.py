@@ -6,9 +6,10 @@ row groups are read. AND counts distinct matched terms per document. OR keeps an
 aggregates include and exclude flags per document in the same single pass, with no join.
 
 A batch (``search_batch``) answers a whole table of queries in one job. The distinct
-``(query, term)`` rows are equi-joined to postings. Spark sizes that join at run time and
-adaptive execution splits a skewed hot term. Per ``(query, document)`` counts then decide each
-operator. All functions take the term and document column names, so word postings use them too.
+``(query, term)`` rows are broadcast, after a size check, and joined to the postings of the
+queried terms, which are shuffled once by document; per ``(query, document)`` counts then
+decide each operator without another shuffle. All functions take the term and document
+column names, so word postings use them too.
 """
 
 from __future__ import annotations
@@ -95,30 +96,22 @@ def search_complement(
     return flags.where(~F.col("_exc")).select(doc_col)
 
 
-def search_batch(
-    postings: DataFrame,
-    queries: DataFrame,
-    id_col: str = "query_id",
-    term_col: str = "object_type",
-    doc_col: str = "document_id",
-) -> DataFrame:
-    """Answer a table of queries ``(id, op, terms, exclude)`` in one job: ``(id, document)`` rows.
+# Query tables up to this many (query, term) rows are broadcast to every task, so postings are
+# never shuffled by term: a hot term cannot pile up in one task. Larger tables take the
+# shuffled join, where adaptive execution splits skewed partitions.
+MAX_BROADCAST_QUERY_TERMS = 1_000_000
 
-    ``op`` is ``term`` (one term), ``all`` (AND), ``any`` (OR) or ``not`` (any of ``terms`` and
-    none of ``exclude``; every indexed document when ``terms`` is empty). NULL arrays count as
-    empty, and an unknown ``op`` raises.
-    """
+
+def _query_terms(queries: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The normalised queries ``(_q, _op, _inc, _exc)`` and one row per ``(query, term)``."""
+    empty = F.array().cast("array<string>")
     q = queries.select(
         F.col(id_col).alias("_q"),
         F.when(F.col("op").isin(*OPS), F.col("op"))
         .otherwise(F.raise_error(F.concat(F.lit("unknown search operator: "), F.coalesce(F.col("op"), F.lit("NULL")))))
         .alias("_op"),
-        F.array_distinct(F.coalesce(F.col("terms"), F.array().cast("array<string>"))).alias("_inc"),
-        F.array_distinct(
-            F.when(F.col("op") == "not", F.coalesce(F.col("exclude"), F.array().cast("array<string>"))).otherwise(
-                F.array().cast("array<string>")
-            )
-        ).alias("_exc"),
+        F.array_distinct(F.coalesce(F.col("terms"), empty)).alias("_inc"),
+        F.array_distinct(F.when(F.col("op") == "not", F.coalesce(F.col("exclude"), empty)).otherwise(empty)).alias("_exc"),
     )
     term_rows = q.select(
         "_q", "_op", F.size("_inc").alias("_k"),
@@ -129,8 +122,46 @@ def search_batch(
             )
         ),
     )
+    return q, term_rows
+
+
+def search_batch(
+    postings: DataFrame,
+    queries: DataFrame,
+    id_col: str = "query_id",
+    term_col: str = "object_type",
+    doc_col: str = "document_id",
+) -> DataFrame:
+    """Answer a table of queries ``(id, op, terms, exclude)`` in one job: ``(id, document)`` rows.
+
+    ``op`` is ``term`` (one term), ``all`` (AND), ``any`` (OR) or ``not`` (any of ``terms`` and
+    none of ``exclude``; every indexed document when ``terms`` is empty). NULL arrays count as
+    empty, and an unknown ``op`` raises.
+
+    The query table is small next to the postings, so its size is checked once (one cheap
+    action on the queries) and, within ``MAX_BROADCAST_QUERY_TERMS``, it is broadcast. The
+    postings of the queried terms are then shuffled once, by document, and every later step
+    (the term join, the per ``(query, document)`` decision) runs inside those partitions.
+    Queries with an empty include list are answered from each document's set of terms.
+    """
+    q, term_rows = _query_terms(queries, id_col)
+    negation = (F.col("_op") == "not") & (F.size("_inc") == 0)
+    sizes = q.agg(
+        F.coalesce(F.sum(F.size("_inc") + F.size("_exc")), F.lit(0)).alias("term_rows"),
+        F.count_if(negation).alias("negations"),
+    ).first()
+    small = sizes["term_rows"] + sizes["negations"] <= MAX_BROADCAST_QUERY_TERMS
+
     p = postings.select(F.col(term_col).alias("_t"), F.col(doc_col).alias("_d"))
-    matched = term_rows.join(p, "_t")
+    if small:
+        wanted = term_rows.select("_t").distinct()
+        # A fixed partition count: the join below multiplies each posting by the queries of its
+        # term, which adaptive coalescing cannot see from the (small) postings side.
+        parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_doc = p.join(F.broadcast(wanted), "_t", "left_semi").repartition(parts, "_d")
+        matched = by_doc.join(F.broadcast(term_rows), "_t")
+    else:
+        matched = term_rows.join(p, "_t")
     per_doc = matched.groupBy("_q", "_op", "_k", "_d").agg(
         F.count_if(F.col("_is_inc")).alias("_n_inc"),
         F.bool_or(~F.col("_is_inc")).alias("_has_exc"),
@@ -140,15 +171,16 @@ def search_batch(
         | ((F.col("_op") == "all") & (F.col("_k") > 0) & (F.col("_n_inc") == F.col("_k")))
         | ((F.col("_op") == "not") & (F.col("_k") > 0) & (F.col("_n_inc") >= 1) & ~F.col("_has_exc"))
     ).select("_q", "_d")
-
-    # An empty-include NOT answers with every indexed document except the excluded ones: its
-    # rows are the product of those queries with the universe, which is the answer's own size.
-    negations = q.where((F.col("_op") == "not") & (F.size("_inc") == 0)).select("_q")
-    universe = postings.select(F.col(doc_col).alias("_d")).distinct()
-    excluded = per_doc.where((F.col("_op") == "not") & (F.col("_k") == 0) & F.col("_has_exc")).select("_q", "_d")
-    complements = negations.crossJoin(universe).join(excluded, ["_q", "_d"], "left_anti")
-
-    return positive.unionByName(complements).select(F.col("_q").alias(id_col), F.col("_d").alias(doc_col))
+    answers = positive
+    if sizes["negations"]:
+        # Every indexed document except those holding an excluded term. The join emits exactly
+        # the answer rows: one per (query, document) whose term set misses the exclude list.
+        negations = q.where(negation).select("_q", "_exc")
+        doc_terms = p.groupBy("_d").agg(F.collect_set("_t").alias("_terms"))
+        keep = ~F.coalesce(F.arrays_overlap(F.col("_terms"), F.col("_exc")), F.lit(False))
+        complements = doc_terms.join(F.broadcast(negations) if small else negations, keep).select("_q", "_d")
+        answers = positive.unionByName(complements)
+    return answers.select(F.col("_q").alias(id_col), F.col("_d").alias(doc_col))
 
 
 def summarize_hits(
