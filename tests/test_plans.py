@@ -46,3 +46,19 @@ def test_term_lookup_prunes_buckets_and_pushes_filters(spark, scratch):
     assert "PushedFilters: [" in plan and "object_type" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     scanned = df._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scanned is not None
+
+
+def test_batch_search_broadcasts_queries_and_shuffles_postings_once_by_document(spark):
+    postings = index.build_postings(extract.extract_detections(lines_df(spark)))
+    queries = spark.createDataFrame(
+        [(1, "all", ["car", "person"], None), (2, "term", ["car"], None), (3, "not", [], ["car"])],
+        "query_id long, op string, terms array<string>, exclude array<string>",
+    )
+    batch = search.search_batch(postings, queries)
+    plan = executed_plan(batch)  # the plan before it runs: one copy of each node
+    assert {tuple(r) for r in batch.collect()} == {(2, "a"), (3, "b")}
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    # The per (query, document) aggregate reads the by-document partitions directly.
+    after_join = plan.split("REPARTITION_BY_NUM", 1)[0]
+    assert "Exchange hashpartitioning(_q" not in after_join

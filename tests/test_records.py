@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tessera.operators import extract, index, search, stats
 
 GOLDEN = [
@@ -141,7 +143,10 @@ def test_searches_golden(spark):
     assert docs(search.search_not(postings, ["ghost"], [])) == []
 
 
-def test_search_batch_equals_single_searches(spark):
+@pytest.mark.parametrize("broadcast_limit", [search.MAX_BROADCAST_QUERY_TERMS, 0])
+def test_search_batch_equals_single_searches(spark, monkeypatch, broadcast_limit):
+    # A limit of 0 sends every query table down the shuffled-join branch.
+    monkeypatch.setattr(search, "MAX_BROADCAST_QUERY_TERMS", broadcast_limit)
     postings = index.build_postings(extract.extract_detections(lines_df(spark, GOLDEN)))
     queries = spark.createDataFrame(
         [
