@@ -81,6 +81,12 @@ def shingle_sets(texts: pa.Array) -> dict[str, object]:
     return {"shingles": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(value.view(np.int64)))}
 
 
+def short_sets(texts: pa.Array) -> dict[str, object]:
+    """The same sets as half as long numbers, to tell most of the different ones apart."""
+    value, first = shingles(texts)
+    return {"short_set": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(value.astype(np.uint32).view(np.int32)))}
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
@@ -89,6 +95,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * common >= SIMILAR_PERCENT * union).select("a", "b")
 
 
+#: Columns of the two sides of a comparison, and what they are called there.
+SIDE = {"n_shingles": "n", "signature": "sig", "group": "group", "short_set": "set", "posted": "posted"}
 COLLISIONS = "aggregate(zip_with({0}, {1}, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)"
 
 
@@ -102,7 +110,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words have no shingles and stay alone. Ids must be unique and not null.
 
     Equal sets are joined into one before anything else, so exact copies cost one row each.
-    Every posting list is first compared with its smallest document only. What that leaves in
+    Every posting list is first compared with two of its documents only. What that leaves in
     different groups is compared pair by pair, if it collides often enough.
     """
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
@@ -127,9 +135,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     may_match = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {SIMILAR_PERCENT} and {COLLISIONS.format('sig_a', 'sig_b')} >= {MATCHES}"
     b = merged.select("posting", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("signature").alias("sig_b"))
-    least = merged.groupBy("posting").agg(F.min_by(F.struct("id", "n_shingles", "signature"), "id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    least = least.select("posting", F.col("least.id").alias("a"), F.col("least.n_shingles").alias("n_a"), F.col("least.signature").alias("sig_a"))
-    stars = checkpointed(least.join(b, "posting").where("a <> b").where(may_match).select("a", "b").distinct())
+    # Two members of each list are compared with all others: the smallest, which makes stars of
+    # copies, and one that differs from list to list, which ties together what drifts apart.
+    member = F.struct("id", "n_shingles", "signature")
+    centres = merged.groupBy("posting").agg(F.min_by(member, "id").alias("x"), F.min_by(member, F.xxhash64("posting", "id")).alias("y"), F.count("*").alias("n"))
+    centres = centres.where("n > 1").select("posting", F.explode(F.array_distinct(F.array("x", "y"))).alias("c"))
+    centres = centres.select("posting", F.col("c.id").alias("a"), F.col("c.n_shingles").alias("n_a"), F.col("c.signature").alias("sig_a"))
+    stars = centres.join(b, "posting").where("a <> b").where(may_match)
+    stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     texts = docs.join(stars.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     links = checkpointed(similar_pairs(stars, map_texts(texts, shingle_sets, "shingles array<bigint>", "id")))
 
@@ -138,8 +151,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grouped = merged.join(groups.withColumnRenamed("node", "id"), "id", "left").select("posting", "id", "n_shingles", "signature", group.alias("group"))
     open_lists = grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("posting")
     grouped = checkpointed(grouped.join(open_lists, "posting", "left_semi"))
-    a, b = (grouped.select("posting", F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"sig_{x}"), F.col("group").alias(f"group_{x}")) for x in "ab")
-    rest = checkpointed(a.join(b, "posting").where("group_a < group_b").where(may_match).select("a", "b").distinct().join(stars, ["a", "b"], "left_anti"))
+    coordinate = F.shiftright("posting", 32).cast("int")
+    posted = grouped.groupBy("id").agg(F.sort_array(F.collect_list(coordinate)).alias("posted"))
+    texts = docs.join(posted, "id", "left_semi")
+    grouped = grouped.join(posted.join(map_texts(texts, short_sets, "short_set array<int>", "id"), "id"), "id")
+    a, b = (
+        grouped.select("posting", F.col("id").alias(x), *[F.col(c).alias(f"{new}_{x}") for c, new in SIDE.items()])
+        for x in "ab"
+    )
+    similar = f"size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}"
+    # Documents that meet in several lists are compared in the first one only.
+    met = "exists(posted_a, k -> k < shiftright(posting, 32) and sig_a[k] = sig_b[k] and array_contains(posted_b, k))"
+    rest = checkpointed(a.join(b, "posting").where(f"group_a < group_b and not {met} and {may_match} and {similar}").select("a", "b").distinct())
     texts = docs.join(rest.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     more = similar_pairs(rest, map_texts(texts, shingle_sets, "shingles array<bigint>", "id"))
     groups = connected_components(links.union(more))
