@@ -57,7 +57,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(texts: pa.Array) -> dict[str, object]:
-    """Set size, a 128-bit name of the set and the MinHash signature of each text."""
+    """Set size, a 128-bit name of the set and the MinHash signature of each text.
+
+    ``brief`` has the last 8 bits of each coordinate: coordinates that agree do so there too.
+    """
     value, first = shingles(texts)
     counts = np.diff(first)
     full = np.flatnonzero(counts)
@@ -72,7 +75,8 @@ def signatures(texts: pa.Array) -> dict[str, object]:
         names[1, full] = np.add.reduceat(mixed(value ^ _FUNCTIONS[0]), first[full]).view(np.int64)
     ends = np.arange(len(texts) + 1, dtype=np.int32) * COORDINATES
     lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(signature.ravel()))
-    return {"n_shingles": counts, "name_a": names[0], "name_b": names[1], "signature": lists}
+    brief = pa.ListArray.from_arrays(pa.array(ends), pa.array(signature.ravel().astype(np.int8)))
+    return {"n_shingles": counts, "name_a": names[0], "name_b": names[1], "signature": lists, "brief": brief}
 
 
 def shingle_sets(texts: pa.Array) -> dict[str, object]:
@@ -81,12 +85,6 @@ def shingle_sets(texts: pa.Array) -> dict[str, object]:
     return {"shingles": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(value.view(np.int64)))}
 
 
-def short_sets(texts: pa.Array) -> dict[str, object]:
-    """The same sets as half as long numbers, to tell most of the different ones apart."""
-    value, first = shingles(texts)
-    return {"short_set": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(value.astype(np.uint32).view(np.int32)))}
-
-
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     a, b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
@@ -96,7 +94,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 #: Columns of the two sides of a comparison, and what they are called there.
-SIDE = {"n_shingles": "n", "signature": "sig", "group": "group", "short_set": "set", "posted": "posted"}
+SIDE = {"n_shingles": "n", "brief": "sig", "group": "group", "posted": "posted", "short_set": "set"}
+#: Ids that are sent to every worker to pick texts by; with more of them, texts are dealt by id.
+SENT_IDS = 1_000_000
+
+
+def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle sets of all documents in ``pairs``."""
+    ids = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    return map_texts(docs.join(ids, "id", "left_semi"), shingle_sets, "shingles array<bigint>", "id")
+
+
 COLLISIONS = "aggregate(zip_with({0}, {1}, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)"
 
 
@@ -114,10 +123,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     different groups is compared pair by pair, if it collides often enough.
     """
     docs = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-    schema = "n_shingles bigint, name_a bigint, name_b bigint, signature array<int>"
+    schema = "n_shingles bigint, name_a bigint, name_b bigint, signature array<int>, brief array<tinyint>"
     every = checkpointed(map_texts(docs, signatures, schema, "id"))
     name = ["n_shingles", "name_a", "name_b"]
-    distinct = checkpointed(every.where("n_shingles > 0").groupBy(name).agg(F.min("id").alias("id"), F.any_value("signature").alias("signature")))
+    distinct = checkpointed(every.where("n_shingles > 0").groupBy(name).agg(F.min("id").alias("id"), F.any_value("signature").alias("signature"), F.any_value("brief").alias("brief")))
 
     posted = distinct.select("id", F.posexplode("signature")).select("id", F.expr("shiftleft(bigint(pos), 32) | (bigint(col) & 4294967295)").alias("posting"))
     common = posted.groupBy("posting").agg(F.count("*").alias("documents")).where("documents > 1")
@@ -129,42 +138,42 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .agg(rarest_first.alias("found"))
         .select("id", F.explode(F.slice("found", 1, F.greatest(F.lit(0), F.lit(COORDINATES - MATCHES + 1) - lone))).alias("p"))
         .select("id", F.col("p.posting").alias("posting"))
-        .join(distinct.select("id", "n_shingles", "signature"), "id")
+        .join(distinct.select("id", "n_shingles", "brief"), "id")
     )
     merged = checkpointed(merged)
 
     may_match = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {SIMILAR_PERCENT} and {COLLISIONS.format('sig_a', 'sig_b')} >= {MATCHES}"
-    b = merged.select("posting", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("signature").alias("sig_b"))
+    b = merged.select("posting", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("brief").alias("sig_b"))
     # Two members of each list are compared with all others: the smallest, which makes stars of
     # copies, and one that differs from list to list, which ties together what drifts apart.
-    member = F.struct("id", "n_shingles", "signature")
+    member = F.struct("id", "n_shingles", "brief")
     centres = merged.groupBy("posting").agg(F.min_by(member, "id").alias("x"), F.min_by(member, F.xxhash64("posting", "id")).alias("y"), F.count("*").alias("n"))
     centres = centres.where("n > 1").select("posting", F.explode(F.array_distinct(F.array("x", "y"))).alias("c"))
-    centres = centres.select("posting", F.col("c.id").alias("a"), F.col("c.n_shingles").alias("n_a"), F.col("c.signature").alias("sig_a"))
+    centres = centres.select("posting", F.col("c.id").alias("a"), F.col("c.n_shingles").alias("n_a"), F.col("c.brief").alias("sig_a"))
     stars = centres.join(b, "posting").where("a <> b").where(may_match)
     stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    texts = docs.join(stars.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    links = checkpointed(similar_pairs(stars, map_texts(texts, shingle_sets, "shingles array<bigint>", "id")))
+    sets = checkpointed(sets_of(docs, stars))
+    links = checkpointed(similar_pairs(stars, sets))
 
     groups = checkpointed(connected_components(links))
     group = F.coalesce("component", "id")
-    grouped = merged.join(groups.withColumnRenamed("node", "id"), "id", "left").select("posting", "id", "n_shingles", "signature", group.alias("group"))
+    grouped = merged.join(groups.withColumnRenamed("node", "id"), "id", "left").select("posting", "id", "n_shingles", "brief", group.alias("group"))
     open_lists = grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("posting")
     grouped = checkpointed(grouped.join(open_lists, "posting", "left_semi"))
     coordinate = F.shiftright("posting", 32).cast("int")
     posted = grouped.groupBy("id").agg(F.sort_array(F.collect_list(coordinate)).alias("posted"))
-    texts = docs.join(posted, "id", "left_semi")
-    grouped = grouped.join(posted.join(map_texts(texts, short_sets, "short_set array<int>", "id"), "id"), "id")
+    # Most members of large groups have sets by now; half as long numbers tell most of them apart.
+    short = sets.select("id", F.expr("transform(shingles, x -> int(x & 2147483647))").alias("short_set"))
+    grouped = grouped.join(posted.join(short, "id", "left"), "id")
+    similar = f"coalesce(array_size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}, true)"
     a, b = (
         grouped.select("posting", F.col("id").alias(x), *[F.col(c).alias(f"{new}_{x}") for c, new in SIDE.items()])
         for x in "ab"
     )
-    similar = f"size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}"
     # Documents that meet in several lists are compared in the first one only.
     met = "exists(posted_a, k -> k < shiftright(posting, 32) and sig_a[k] = sig_b[k] and array_contains(posted_b, k))"
     rest = checkpointed(a.join(b, "posting").where(f"group_a < group_b and not {met} and {may_match} and {similar}").select("a", "b").distinct())
-    texts = docs.join(rest.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
-    more = similar_pairs(rest, map_texts(texts, shingle_sets, "shingles array<bigint>", "id"))
+    more = similar_pairs(rest, sets_of(docs, rest))
     groups = connected_components(links.union(more))
 
     named = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select(*name, group.alias("component_id"))
