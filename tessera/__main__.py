@@ -22,6 +22,13 @@ def _terms(arg: str) -> list[str]:
     return [] if arg == "-" else arg.split(",")
 
 
+def print_rows(df) -> None:
+    """Print every row as tab-separated text, fetching one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join(map(str, row)))
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -66,11 +73,11 @@ def main(argv=None) -> None:
     elif args.job == "search":
         postings = read_saved_index(spark, args.index)
         if args.stats:
-            stats.saved_index_stats(postings).show(truncate=False)
-            stats.document_frequency(postings).show(truncate=False)
+            print_rows(stats.saved_index_stats(postings))
+            print_rows(stats.document_frequency(postings))
             return
         if args.list:
-            stats.list_types(postings).show(truncate=False)
+            print_rows(stats.list_types(postings))
             return
         if args.search:
             hits = search.search_term(postings, args.search)
@@ -80,14 +87,14 @@ def main(argv=None) -> None:
             hits = search.search_any(postings, args.or_terms)
         else:
             hits = search.search_not(postings, _terms(args.not_terms[0]), _terms(args.not_terms[1]))
-        hits.orderBy("document_id").show(truncate=False)
+        print_rows(hits.orderBy("document_id"))
     elif args.job == "commands":
         cmds = spark.read.parquet(args.commands)
         hits = commands.run_search_commands(read_saved_index(spark, args.index), cmds)
         search.summarize_hits(hits, commands.search_queries(cmds), id_col="command_id").write.mode("overwrite").parquet(
             args.output_path
         )
-        commands.unrecognised_commands(cmds).show(truncate=False)
+        print_rows(commands.unrecognised_commands(cmds))
 
 
 if __name__ == "__main__":

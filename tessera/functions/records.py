@@ -89,6 +89,14 @@ def parse_record(stripped: Column) -> Column:
     return F.from_json(_wrap(stripped), RECORD_SCHEMA, STRICT_JSON_OPTIONS)
 
 
+def _stands_alone(stripped: Column) -> Column:
+    """True unless text after the value, such as ``,"x":{}``, has become a key of the wrapper.
+
+    Keys can't be listed for lines with NaN or Infinity; these pass.
+    """
+    return F.coalesce(F.json_object_keys(_wrap(stripped)) == F.array(F.lit("r"), F.lit("eol")), F.lit(True))
+
+
 def is_record(stripped: Column, parsed: Column) -> Column:
     """True when the line is exactly one JSON object of the record shape."""
     return (
@@ -97,13 +105,14 @@ def is_record(stripped: Column, parsed: Column) -> Column:
         & parsed["eol"].isNotNull()
         & parsed["r"].isNotNull()
         & stripped.endswith("}")
+        & _stands_alone(stripped)
     )
 
 
 def is_json(stripped: Column) -> Column:
     """True when the line is one well-formed JSON value of any kind."""
     p = F.from_json(_wrap(stripped), ANY_JSON_SCHEMA, STRICT_JSON_OPTIONS)
-    return p["_bad"].isNull() & p["eol"].isNotNull()
+    return p["_bad"].isNull() & p["eol"].isNotNull() & _stands_alone(stripped)
 
 
 def bad_line_reason(stripped: Column, parsed: Column) -> Column:

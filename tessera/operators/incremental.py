@@ -57,7 +57,9 @@ def read_store_table(spark: SparkSession, store: str, table: str, before: int |
     """A store table, optionally only the partitions of merges before ``before``."""
     try:
         df = spark.read.schema(_SCHEMAS[table]).parquet(_path(store, table))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], _SCHEMAS[table])
     if before is not None:
         df = df.where(F.col("merge_id") < F.lit(before))

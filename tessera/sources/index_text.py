@@ -73,5 +73,7 @@ def write_index_stats_csv(index_with_stats: DataFrame, path: str) -> None:
         index_with_stats.select("object_type", "documents", "avg_confidence", "total_instances")
         .write.mode("overwrite")
         .option("header", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

@@ -19,12 +19,8 @@ from tessera.streaming import jobs
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """The Parquet table ``name`` of ``tables_dir`` as a file stream."""
     schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(tables_dir)
-    )
+    # As a glob pattern, the path may be one file as well as a folder of part files.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{tables_dir}/{{{name}}}.parquet")
 
 
 def run_until_caught_up(queries) -> None:

@@ -71,7 +71,7 @@ def joined(ids):
 
 class Saved:
     def __init__(self, tables_dir):
-        self.index = B.load_index_lines(rows(tables_dir, "index_lines", ["source_file", "line_no", "line"]))
+        self.index = B.saved_index(rows(tables_dir, "index_lines", ["source_file", "line_no", "line"]))
         self.postings = {(t, d) for t, ids in self.index.items() for d in ids}
 
 
