@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts, ranges
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, shortened
 from tessera.llm.storage import checkpointed
 from tessera.llm.words import NOT_SPACE, mixed, split, windows
 
@@ -155,9 +155,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = checkpointed(sets_of(docs, stars))
     links = checkpointed(similar_pairs(stars, sets))
 
-    groups = checkpointed(connected_components(links))
+    links = shortened(links)
+    # Not always whole components yet, but enough to leave few pairs between different groups.
+    groups = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
     group = F.coalesce("component", "id")
-    grouped = merged.join(groups.withColumnRenamed("node", "id"), "id", "left").select("posting", "id", "n_shingles", "brief", group.alias("group"))
+    grouped = merged.join(groups, "id", "left").select("posting", "id", "n_shingles", "brief", group.alias("group"))
     open_lists = grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("posting")
     grouped = checkpointed(grouped.join(open_lists, "posting", "left_semi"))
     coordinate = F.shiftright("posting", 32).cast("int")
@@ -173,7 +175,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Documents that meet in several lists are compared in the first one only.
     met = "exists(posted_a, k -> k < shiftright(posting, 32) and sig_a[k] = sig_b[k] and array_contains(posted_b, k))"
     rest = checkpointed(a.join(b, "posting").where(f"group_a < group_b and not {met} and {may_match} and {similar}").select("a", "b").distinct())
-    more = similar_pairs(rest, sets_of(docs, rest))
+    more = checkpointed(similar_pairs(rest, sets_of(docs, rest)))
     groups = connected_components(links.union(more))
 
     named = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").select(*name, group.alias("component_id"))
