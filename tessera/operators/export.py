@@ -25,22 +25,24 @@ _ID_BREAKING = "[,\t\n\r]"
 def unexportable_postings(postings: DataFrame) -> DataFrame:
     """The postings ``(object_type, document_id)`` that the text index would lose or change."""
     t, d = F.col("object_type"), F.col("document_id")
-    per_type = postings.groupBy("object_type").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("document_id").alias("_last")
+    # The same filter in both uses of the postings lets Spark compute them once.
+    postings = postings.where(t.isNotNull())
+    per_type = postings.groupBy("object_type").agg(F.count(F.lit(1)).alias("_n"), F.max("document_id").alias("_last"))
+    itself = F.struct(t.alias("object_type"), F.col("_n"), F.col("_last"), F.lit(False).alias("_shadowed"))
+    nothing = F.lit(None)
+    shadow = F.struct(
+        lstrip_ws(t).alias("object_type"), nothing.cast("bigint").alias("_n"), nothing.cast("string").alias("_last"), F.lit(True).alias("_shadowed")
     )
-    shadowed = (
-        postings.select("object_type")
-        .distinct()
-        .where(starts_with_ws(F.col("object_type")))
-        .select(lstrip_ws(F.col("object_type")).alias("object_type"))
-        .distinct()
-        .withColumn("_shadowed", F.lit(True))
+    facts = (
+        per_type.select(F.inline(F.when(starts_with_ws(t), F.array(itself, shadow)).otherwise(F.array(itself))))
+        .groupBy("object_type")
+        .agg(F.max("_n").alias("_n"), F.max("_last").alias("_last"), F.bool_or("_shadowed").alias("_shadowed"))
     )
-    flagged = postings.join(per_type, "object_type").join(shadowed, "object_type", "left")
+    flagged = postings.join(facts, "object_type")
     bad = (
         t.rlike(_LINE_BREAKING)
         | starts_with_ws(t)
-        | F.coalesce(F.col("_shadowed"), F.lit(False))
+        | F.col("_shadowed")
         | d.rlike(_ID_BREAKING)
         | ((d == "") & (F.col("_n") == 1))
         | (ends_with_ws(d) & (d == F.col("_last")))

@@ -113,10 +113,26 @@ def preview_index(postings: DataFrame, n: int = 20) -> DataFrame:
     Only the ``n`` smallest terms are joined back to postings, so the preview never builds
     the id lists of the whole index.
     """
-    first_terms = postings.select("object_type").distinct().orderBy("object_type").limit(n)
-    return build_index(postings.join(F.broadcast(first_terms), "object_type", "left_semi")).orderBy(
-        "object_type"
-    )
+    # Counting, and the same filter in both uses, lets Spark compute the postings once.
+    postings = postings.where(F.col("object_type").isNotNull())
+    per_term = postings.groupBy("object_type").agg(F.count(F.lit(1)).alias("_n"))
+    first_terms = per_term.where("_n > 0").orderBy("object_type").limit(n)
+    return build_index(postings.join(F.broadcast(first_terms), "object_type")).orderBy("object_type")
+
+
+def frequent_pairs(postings: DataFrame, min_documents: int = 10) -> DataFrame:
+    """Pairs of types that share at least ``min_documents`` documents: ``type_a, type_b, n_documents, overlap``.
+
+    ``type_a`` is the smaller by code point. ``overlap`` is the number of shared documents divided
+    by the number that have at least one of the two. Rarer types are dropped before types
+    of the same document meet.
+    """
+    sizes = postings.groupBy("object_type").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= min_documents)
+    frequent = postings.join(sizes, "object_type")
+    a, b = (frequent.select("document_id", F.col("object_type").alias(f"type_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    both = a.join(b, "document_id").where("type_a < type_b").groupBy("type_a", "type_b", "size_a", "size_b")
+    shared = both.agg(F.count(F.lit(1)).alias("n_documents")).where(F.col("n_documents") >= min_documents)
+    return shared.selectExpr("type_a", "type_b", "n_documents", "n_documents / (size_a + size_b - n_documents) as overlap")
 
 
 def merge_postings(*postings: DataFrame) -> DataFrame:

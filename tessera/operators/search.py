@@ -5,11 +5,11 @@ Every search is a filtered scan plus one aggregate keyed by document. Literal te
 row groups are read. AND counts distinct matched terms per document. OR keeps any match. NOT
 aggregates include and exclude flags per document in the same single pass, with no join.
 
-A batch (``search_batch``) answers a whole table of queries in one job. The distinct
-``(query, term)`` rows are broadcast, after a size check, and joined to the postings of the
-queried terms, which are shuffled once by document; per ``(query, document)`` counts then
-decide each operator without another shuffle. All functions take the term and document
-column names, so word postings use them too.
+A batch (``search_batch``) answers a whole table of queries in one job. Every distinct query
+becomes terms to have and terms to lack, joined to the postings of the queried terms; counts per
+``(query, document)`` then decide. "Every indexed document" is a term too, which all documents
+have, so negations take the same equi-join as everything else. All functions take the term and
+document column names, so word postings use them too.
 """
 
 from __future__ import annotations
@@ -96,33 +96,32 @@ def search_complement(
     return flags.where(~F.col("_exc")).select(doc_col)
 
 
-# Query tables up to this many (query, term) rows are broadcast to every task, so postings are
-# never shuffled by term: a hot term cannot pile up in one task. Larger tables take the
-# shuffled join, where adaptive execution splits skewed partitions.
-MAX_BROADCAST_QUERY_TERMS = 1_000_000
+def _numbered(queries: DataFrame, id_col: str) -> DataFrame:
+    """Normalised queries ``(_q, _key, _op, _inc, _exc)``; equal searches share ``_key``."""
+    empty = F.array().cast("array<string>")
+    terms = lambda c: F.sort_array(F.array_distinct(F.coalesce(F.col(c), empty)))
+    q = queries.select(F.col(id_col).alias("_q"), F.col("op").alias("_op"), terms("terms").alias("_inc"), terms("exclude").alias("_exc"))
+    q = q.withColumn("_exc", F.when(F.col("_op") == "not", F.col("_exc")).otherwise(empty))
+    return q.withColumn("_key", F.coalesce(F.md5(F.to_json(F.struct("_op", "_inc", "_exc"))), F.lit("")))
 
 
-def _query_terms(queries: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """The normalised queries ``(_q, _op, _inc, _exc)`` and one row per ``(query, term)``."""
-    empty = F.array().cast("array<string>")
-    q = queries.select(
-        F.col(id_col).alias("_q"),
-        F.when(F.col("op").isin(*OPS), F.col("op"))
-        .otherwise(F.raise_error(F.concat(F.lit("unknown search operator: "), F.coalesce(F.col("op"), F.lit("NULL")))))
-        .alias("_op"),
-        F.array_distinct(F.coalesce(F.col("terms"), empty)).alias("_inc"),
-        F.array_distinct(F.when(F.col("op") == "not", F.coalesce(F.col("exclude"), empty)).otherwise(empty)).alias("_exc"),
-    )
-    term_rows = q.select(
-        "_q", "_op", F.size("_inc").alias("_k"),
-        F.inline(
-            F.concat(
-                F.transform("_inc", lambda t: F.struct(t.alias("_t"), F.lit(True).alias("_is_inc"))),
-                F.transform("_exc", lambda t: F.struct(t.alias("_t"), F.lit(False).alias("_is_inc"))),
-            )
-        ),
+def _term_rows(numbered: DataFrame) -> DataFrame:
+    """Per distinct search, its terms: ``(_key, _need, _every, _t, _wanted)``.
+
+    A document answers a search if it has ``_need`` of its wanted terms and no other. ``_every``
+    marks the term that all documents have, which a negation without include terms wants.
+    """
+    searches = numbered.groupBy("_key").agg(*[F.any_value(c).alias(c) for c in ("_op", "_inc", "_exc")])
+    row = lambda every, term, wanted: F.struct(F.lit(every).alias("_every"), term.alias("_t"), F.lit(wanted).alias("_wanted"))
+    everything = F.when((F.col("_op") == "not") & (F.size("_inc") == 0), F.array(row(True, F.lit(""), True)))
+    wanted = F.coalesce(everything, F.transform("_inc", lambda t: row(False, t, True)))
+    unknown = F.raise_error(F.concat(F.lit("unknown search operator: "), F.coalesce(F.col("_op"), F.lit("NULL"))))
+    need = F.when(F.col("_op") == "all", F.size("_inc")).when(F.col("_op").isin(*OPS), F.lit(1)).otherwise(unknown)
+    return searches.select(
+        "_key",
+        need.alias("_need"),
+        F.inline(F.concat(wanted, F.transform("_exc", lambda t: row(False, t, False)))),
     )
-    return q, term_rows
 
 
 def search_batch(
@@ -136,51 +135,34 @@ def search_batch(
 
     ``op`` is ``term`` (one term), ``all`` (AND), ``any`` (OR) or ``not`` (any of ``terms`` and
     none of ``exclude``; every indexed document when ``terms`` is empty). NULL arrays count as
-    empty, and an unknown ``op`` raises.
+    empty, and a search for terms with an unknown ``op`` raises.
 
-    The query table is small next to the postings, so its size is checked once (one cheap
-    action on the queries) and, within ``MAX_BROADCAST_QUERY_TERMS``, it is broadcast. The
-    postings of the queried terms are then shuffled once, by document, and every later step
-    (the term join, the per ``(query, document)`` decision) runs inside those partitions.
-    Queries with an empty include list are answered from each document's set of terms.
+    Searches that several queries repeat are answered once. The postings are read once, cut to
+    the queried terms and dealt by document. Adaptive execution broadcasts the query side where
+    its measured size allows, and else splits the partitions of hot terms.
     """
-    q, term_rows = _query_terms(queries, id_col)
-    negation = (F.col("_op") == "not") & (F.size("_inc") == 0)
-    sizes = q.agg(
-        F.coalesce(F.sum(F.size("_inc") + F.size("_exc")), F.lit(0)).alias("term_rows"),
-        F.count_if(negation).alias("negations"),
-    ).first()
-    small = sizes["term_rows"] + sizes["negations"] <= MAX_BROADCAST_QUERY_TERMS
-
-    p = postings.select(F.col(term_col).alias("_t"), F.col(doc_col).alias("_d"))
-    if small:
-        wanted = term_rows.select("_t").distinct()
-        # A fixed partition count: the join below multiplies each posting by the queries of its
-        # term, which adaptive coalescing cannot see from the (small) postings side.
-        parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_doc = p.join(F.broadcast(wanted), "_t", "left_semi").repartition(parts, "_d")
-        matched = by_doc.join(F.broadcast(term_rows), "_t")
-    else:
-        matched = term_rows.join(p, "_t")
-    per_doc = matched.groupBy("_q", "_op", "_k", "_d").agg(
-        F.count_if(F.col("_is_inc")).alias("_n_inc"),
-        F.bool_or(~F.col("_is_inc")).alias("_has_exc"),
+    numbered = _numbered(queries, id_col)
+    term_rows = _term_rows(numbered)
+    term = ["_every", "_t"]
+    has = F.array(
+        F.struct(F.lit(False).alias("_every"), F.col(term_col).alias("_t")), F.struct(F.lit(True).alias("_every"), F.lit("").alias("_t"))
+    )
+    # A fixed partition count: the join multiplies each posting by the searches for its term,
+    # which adaptive coalescing can't see from the small postings.
+    parts = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_doc = (
+        postings.select(F.col(doc_col).alias("_d"), F.inline(has))
+        .join(term_rows.select(*term).distinct(), term, "left_semi")
+        .repartition(parts, "_d")
+        .distinct()
+    )
+    answers = (
+        by_doc.join(term_rows, term)
+        .groupBy("_key", "_d")
+        .agg(F.count_if("_wanted").alias("_n"), F.bool_and("_wanted").alias("_clean"), F.any_value("_need").alias("_need"))
+        .where("_clean and _n >= _need")
     )
-    positive = per_doc.where(
-        ((F.col("_op").isin("term", "any")) & (F.col("_n_inc") >= 1))
-        | ((F.col("_op") == "all") & (F.col("_k") > 0) & (F.col("_n_inc") == F.col("_k")))
-        | ((F.col("_op") == "not") & (F.col("_k") > 0) & (F.col("_n_inc") >= 1) & ~F.col("_has_exc"))
-    ).select("_q", "_d")
-    answers = positive
-    if sizes["negations"]:
-        # Every indexed document except those holding an excluded term. The join emits exactly
-        # the answer rows: one per (query, document) whose term set misses the exclude list.
-        negations = q.where(negation).select("_q", "_exc")
-        doc_terms = p.groupBy("_d").agg(F.collect_set("_t").alias("_terms"))
-        keep = ~F.coalesce(F.arrays_overlap(F.col("_terms"), F.col("_exc")), F.lit(False))
-        complements = doc_terms.join(F.broadcast(negations) if small else negations, keep).select("_q", "_d")
-        answers = positive.unionByName(complements)
-    return answers.select(F.col("_q").alias(id_col), F.col("_d").alias(doc_col))
+    return answers.join(numbered.select("_q", "_key"), "_key").select(F.col("_q").alias(id_col), F.col("_d").alias(doc_col))
 
 
 def summarize_hits(

@@ -65,12 +65,16 @@ def documents_without_detections(lines: DataFrame) -> DataFrame:
     One aggregate keyed by document computes both the record count and whether any record had a
     detection, so no join is needed.
     """
-    facts = line_facts(lines)
-    per_doc = facts.where(F.col("is_record")).groupBy("document_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.max("n_detections").alias("_max_det"),
+    facts = line_facts(lines).select(
+        F.inline(F.when(F.col("is_record"), F.array(F.struct("document_id", "n_detections"))))
     )
-    return per_doc.where(F.col("_max_det") == 0).select("document_id", "n_records")
+    per_doc = facts.groupBy("document_id").agg(F.count(F.lit(1)).alias("n_records"), F.max("n_detections").alias("_most"))
+    return per_doc.where(F.col("_most") == 0).select("document_id", "n_records")
+
+
+def quarantine_reason_counts(quarantined: DataFrame) -> DataFrame:
+    """Per landed file and reason, the number of quarantined lines."""
+    return quarantined.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def type_distribution(detections: DataFrame, n: int = 20) -> DataFrame:

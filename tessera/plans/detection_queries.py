@@ -42,6 +42,16 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.quarantine_bad_lines(detection_lines(spark, tables_dir))
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per landed file and reason, for ingest alerting."""
+    return stats.quarantine_reason_counts(quarantine_bad_lines(spark, tables_dir))
+
+
+def frequent_type_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object types that appear together in at least ten documents, with their overlap."""
+    return index.frequent_pairs(_postings(spark, tables_dir))
+
+
 def build_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (object_type, document_id) pairs of all detections."""
     return _postings(spark, tables_dir)

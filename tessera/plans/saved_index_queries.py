@@ -8,10 +8,14 @@ line_no, line``). ``search_commands`` holds the commands typed at the search pro
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import commands, index, search, stats
 from tessera.plans.detection_queries import _detections, _postings
+from tessera.plans.incremental_queries import new_store
+from tessera.sources.index_text import ignored_lines
 from tessera.sources.index_text import load_saved_index as _load
+from tessera.sources.postings_store import postings_for_terms, write_postings
 from tessera.sources.tables import read_table
 
 
@@ -90,6 +94,30 @@ def saved_index_command_summaries(spark: SparkSession, tables_dir: str) -> DataF
     return search.summarize_hits(hits, commands.search_queries(cmds), id_col="command_id")
 
 
+def unrecognised_command_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed commands that the search prompt doesn't recognise."""
+    return commands.unrecognised_commands(_commands(spark, tables_dir))
+
+
+def suggest_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For searched terms that the saved index lacks, its types spelled most like them."""
+    return commands.suggest_terms(_saved(spark, tables_dir), _commands(spark, tables_dir))
+
+
+def saved_index_ignored_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the saved index that a search never uses, with the reason."""
+    return ignored_lines(read_table(spark, tables_dir, "index_lines"))
+
+
+def stored_postings_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two searches answered from a postings store written once: truck, and car with dog."""
+    path = new_store(spark, "postings-lookup")
+    write_postings(_postings(spark, tables_dir), path)
+    term = search.search_term(postings_for_terms(spark, path, ["truck"]), "truck")
+    both = search.search_all(postings_for_terms(spark, path, ["car", "dog"]), ["car", "dog", "car"])
+    return term.select(F.lit("term").alias("search"), "document_id").unionByName(both.select(F.lit("all").alias("search"), "document_id"))
+
+
 def search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every typed search answered against the postings built from the detection lines."""
     return commands.run_search_commands(_postings(spark, tables_dir), _commands(spark, tables_dir))

@@ -44,6 +44,27 @@ def load_saved_index(index_lines: DataFrame) -> DataFrame:
     return _postings_from_lines(index_lines, F.struct("source_file", "line_no"))
 
 
+def ignored_lines(index_lines: DataFrame) -> DataFrame:
+    """Lines that add no posting to the saved index, with ``reason``.
+
+    ``blank``: nothing but white space; ``no_list``: fewer than two fields; ``replaced``: a later
+    line has the same type; ``no_ids``: an empty list of ids.
+    """
+    s = strip_ws(F.col("line"))
+    fields = index_lines.select("source_file", "line_no", "line", s.alias("_s"), split_keep_empty(s, "\t").alias("_f"))
+    place = F.struct("source_file", "line_no")
+    fields = fields.withColumn("_type", F.when(F.size("_f") >= 2, F.col("_f")[0]))
+    last = fields.where(F.col("_type").isNotNull()).groupBy("_type").agg(F.max(place).alias("_last"))
+    reason = (
+        F.when(F.col("_s") == "", "blank")
+        .when(F.size("_f") < 2, "no_list")
+        .when(place < F.col("_last"), "replaced")
+        .when(F.col("_f")[1] == "", "no_ids")
+    )
+    named = fields.join(last, "_type", "left").select("source_file", "line_no", "line", reason.alias("reason"))
+    return named.where(F.col("reason").isNotNull())
+
+
 def read_saved_index(spark: SparkSession, path: str) -> DataFrame:
     """Postings of the saved index folder at ``path``, reading every part file."""
     raw = spark.read.option("recursiveFileLookup", "true").text(path)

@@ -28,11 +28,14 @@ def write_postings(
     doc_col: str = "document_id",
     n_buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Replace ``path`` with the postings, partitioned by term bucket and sorted by term."""
+    """Replace ``path`` with the postings, partitioned by term bucket and sorted by term.
+
+    Adaptive execution splits large buckets, so a hot term fills several tasks and files.
+    """
     (
         postings.select(term_col, doc_col, bucket_of(F.col(term_col), n_buckets).alias("bucket"))
-        .repartition(n_buckets, "bucket")
-        .sortWithinPartitions(term_col, doc_col)
+        .hint("rebalance", "bucket")
+        .sortWithinPartitions("bucket", term_col, doc_col)
         .write.mode("overwrite")
         .partitionBy("bucket")
         .parquet(path)

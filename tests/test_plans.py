@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from tessera.operators import extract, index, search
+from tessera.operators import export, extract, index, search, stats
 from tessera.sources import postings_store
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -48,17 +48,53 @@ def test_term_lookup_prunes_buckets_and_pushes_filters(spark, scratch):
     assert scanned is not None
 
 
-def test_batch_search_broadcasts_queries_and_shuffles_postings_once_by_document(spark):
-    postings = index.build_postings(extract.extract_detections(lines_df(spark)))
+def final_plan(df) -> str:
+    """The plan that adaptive execution ended with, after running the query."""
+    df.collect()
+    return executed_plan(df).split("== Initial Plan ==")[0]
+
+
+def jobs_started(spark) -> int:
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+
+def test_batch_search_starts_no_job_and_reads_postings_once(spark, scratch):
+    lines_df(spark).write.parquet(os.path.join(scratch, "lines"))
+    lines = spark.read.parquet(os.path.join(scratch, "lines"))
     queries = spark.createDataFrame(
-        [(1, "all", ["car", "person"], None), (2, "term", ["car"], None), (3, "not", [], ["car"])],
+        [(1, "all", ["car", "person"], None), (2, "term", ["car"], None), (3, "not", [], ["car"]), (4, "term", ["car"], None)],
         "query_id long, op string, terms array<string>, exclude array<string>",
     )
-    batch = search.search_batch(postings, queries)
-    plan = executed_plan(batch)  # the plan before it runs: one copy of each node
-    assert {tuple(r) for r in batch.collect()} == {(2, "a"), (3, "b")}
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    assert plan.count("REPARTITION_BY_NUM") == 1
-    # The per (query, document) aggregate reads the by-document partitions directly.
-    after_join = plan.split("REPARTITION_BY_NUM", 1)[0]
-    assert "Exchange hashpartitioning(_q" not in after_join
+    before = jobs_started(spark)
+    batch = search.search_batch(index.build_postings(extract.extract_detections(lines)), queries)
+    assert jobs_started(spark) == before
+    assert {tuple(r) for r in batch.collect()} == {(2, "a"), (3, "b"), (4, "a")}
+    plan = final_plan(batch)
+    assert plan.count("from_json(") == 1
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_queries_that_use_postings_twice_parse_once(spark, scratch):
+    lines_df(spark).write.parquet(os.path.join(scratch, "lines"))
+    lines = spark.read.parquet(os.path.join(scratch, "lines"))
+    postings = index.build_postings(extract.extract_detections(lines))
+    for df in (
+        index.preview_index(postings),
+        index.frequent_pairs(postings, 1),
+        export.unexportable_postings(postings),
+        stats.documents_without_detections(lines),
+    ):
+        assert final_plan(df).count("from_json(") == 1
+
+
+def test_a_hot_type_fills_several_files(spark, scratch):
+    path = os.path.join(scratch, "postings")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        hot = spark.range(200_000).selectExpr("'person' as object_type", "sha2(string(id), 256) as document_id")
+        postings_store.write_postings(hot, path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    (bucket,) = [d for d in os.listdir(path) if d.startswith("bucket=")]
+    assert len([f for f in os.listdir(os.path.join(path, bucket)) if f.endswith(".parquet")]) > 1
+    assert postings_store.postings_for_terms(spark, path, ["person"]).distinct().count() == 200_000

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pytest
 
 from tessera.operators import extract, index, search, stats
 
@@ -143,10 +142,7 @@ def test_searches_golden(spark):
     assert docs(search.search_not(postings, ["ghost"], [])) == []
 
 
-@pytest.mark.parametrize("broadcast_limit", [search.MAX_BROADCAST_QUERY_TERMS, 0])
-def test_search_batch_equals_single_searches(spark, monkeypatch, broadcast_limit):
-    # A limit of 0 sends every query table down the shuffled-join branch.
-    monkeypatch.setattr(search, "MAX_BROADCAST_QUERY_TERMS", broadcast_limit)
+def test_search_batch_equals_single_searches(spark):
     postings = index.build_postings(extract.extract_detections(lines_df(spark, GOLDEN)))
     queries = spark.createDataFrame(
         [
@@ -158,6 +154,7 @@ def test_search_batch_equals_single_searches(spark, monkeypatch, broadcast_limit
             (6, "not", [], ["person"]),
             (7, "not", None, None),
             (8, "all", ["person", "ghost"], None),
+            (9, "not", [], ["person", "person"]),
         ],
         "query_id long, op string, terms array<string>, exclude array<string>",
     )
@@ -171,4 +168,5 @@ def test_search_batch_equals_single_searches(spark, monkeypatch, broadcast_limit
         5: {"cam_10", "cam_b"},
         6: {"Types", "unknown"},
         7: {"Types", "cam_10", "cam_a", "cam_b", "unknown"},
+        9: {"Types", "unknown"},
     }
