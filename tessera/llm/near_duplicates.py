@@ -107,6 +107,28 @@ def sets_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 COLLISIONS = "aggregate(zip_with({0}, {1}, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)"
+MAY_MATCH = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {SIMILAR_PERCENT} and {COLLISIONS.format('sig_a', 'sig_b')} >= {MATCHES}"
+
+
+def pairs_between_groups(grouped: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of documents that share a posting, are in different groups and may be similar.
+
+    ``grouped`` has a row for each document in each posting list, ``sets`` the shingles of some.
+    """
+    posted = grouped.groupBy("id").agg(F.sort_array(F.collect_list("posting")).alias("posted"))
+    # Most members of large groups have sets by now; half as long numbers tell most of them apart.
+    short = sets.select("id", F.expr("transform(shingles, x -> int(x & 2147483647))").alias("short_set"))
+    grouped = grouped.join(posted.join(short, "id", "left"), "id")
+    similar = f"coalesce(array_size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}, true)"
+    a, b = (
+        grouped.select("posting", F.col("id").alias(x), *[F.col(c).alias(f"{new}_{x}") for c, new in SIDE.items()])
+        for x in "ab"
+    )
+    # Documents that meet in several lists are compared in the first one only. Whole postings
+    # tell which lists these are: coordinates that agree in ``brief`` can still differ.
+    coordinate = "int(shiftright(k, 32))"
+    met = f"exists(posted_a, k -> k < posting and sig_a[{coordinate}] = sig_b[{coordinate}] and array_contains(posted_b, k))"
+    return a.join(b, "posting").where(f"group_a < group_b and not {met} and {MAY_MATCH} and {similar}").select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,7 +164,6 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     merged = checkpointed(merged)
 
-    may_match = f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {SIMILAR_PERCENT} and {COLLISIONS.format('sig_a', 'sig_b')} >= {MATCHES}"
     b = merged.select("posting", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("brief").alias("sig_b"))
     # Two members of each list are compared with all others: the smallest, which makes stars of
     # copies, and one that differs from list to list, which ties together what drifts apart.
@@ -150,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     centres = merged.groupBy("posting").agg(F.min_by(member, "id").alias("x"), F.min_by(member, F.xxhash64("posting", "id")).alias("y"), F.count("*").alias("n"))
     centres = centres.where("n > 1").select("posting", F.explode(F.array_distinct(F.array("x", "y"))).alias("c"))
     centres = centres.select("posting", F.col("c.id").alias("a"), F.col("c.n_shingles").alias("n_a"), F.col("c.brief").alias("sig_a"))
-    stars = centres.join(b, "posting").where("a <> b").where(may_match)
+    stars = centres.join(b, "posting").where("a <> b").where(MAY_MATCH)
     stars = checkpointed(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     sets = checkpointed(sets_of(docs, stars))
     links = checkpointed(similar_pairs(stars, sets))
@@ -162,19 +183,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grouped = merged.join(groups, "id", "left").select("posting", "id", "n_shingles", "brief", group.alias("group"))
     open_lists = grouped.groupBy("posting").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("posting")
     grouped = checkpointed(grouped.join(open_lists, "posting", "left_semi"))
-    coordinate = F.shiftright("posting", 32).cast("int")
-    posted = grouped.groupBy("id").agg(F.sort_array(F.collect_list(coordinate)).alias("posted"))
-    # Most members of large groups have sets by now; half as long numbers tell most of them apart.
-    short = sets.select("id", F.expr("transform(shingles, x -> int(x & 2147483647))").alias("short_set"))
-    grouped = grouped.join(posted.join(short, "id", "left"), "id")
-    similar = f"coalesce(array_size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}, true)"
-    a, b = (
-        grouped.select("posting", F.col("id").alias(x), *[F.col(c).alias(f"{new}_{x}") for c, new in SIDE.items()])
-        for x in "ab"
-    )
-    # Documents that meet in several lists are compared in the first one only.
-    met = "exists(posted_a, k -> k < shiftright(posting, 32) and sig_a[k] = sig_b[k] and array_contains(posted_b, k))"
-    rest = checkpointed(a.join(b, "posting").where(f"group_a < group_b and not {met} and {may_match} and {similar}").select("a", "b").distinct())
+    rest = checkpointed(pairs_between_groups(grouped, sets))
     more = checkpointed(similar_pairs(rest, sets_of(docs, rest)))
     groups = connected_components(links.union(more))
 

@@ -8,7 +8,7 @@ import pytest
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import find_benchmark_passages, without_benchmark_passages
 from tessera.llm.line_runs import without_repeated_runs
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import COORDINATES, near_duplicates, pairs_between_groups
 
 SCHEMA = "doc_id long, text string, id string, runs int"
 
@@ -53,6 +53,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def posted_rows(spark, lists):
+    """A row for each document in each posting list, all with the same ``brief`` and alone in their groups."""
+    rows = [((k << 32) + value, doc, 4, [0] * COORDINATES, doc) for k, value, docs in lists for doc in docs]
+    return spark.createDataFrame(rows, "posting long, id long, n_shingles long, brief array<tinyint>, group long")
+
+
+def test_pairs_meet_although_an_earlier_coordinate_agrees_in_its_last_bits_only(spark):
+    # Made-up postings: 1 and 257 end in the same 8 bits, so documents 1 and 2 first meet under (3, 9).
+    grouped = posted_rows(spark, [(0, 1, [1, 3]), (0, 257, [2, 4]), (3, 9, [1, 2]), (5, 9, [1, 2])])
+    no_sets = spark.createDataFrame([], "id long, shingles array<long>")
+    assert {tuple(r) for r in pairs_between_groups(grouped, no_sets).collect()} == {(1, 2), (1, 3), (2, 4)}
+
+
 def without_later_copies(texts, least):
     """Delete every line of a run of enough words that begins further up as well."""
     runs, first = [], {}
