@@ -117,9 +117,12 @@ def pairs_between_groups(grouped: DataFrame, sets: DataFrame) -> DataFrame:
     """
     posted = grouped.groupBy("id").agg(F.sort_array(F.collect_list("posting")).alias("posted"))
     # Most members of large groups have sets by now; half as long numbers tell most of them apart.
-    short = sets.select("id", F.expr("transform(shingles, x -> int(x & 2147483647))").alias("short_set"))
+    # Shingles of one text that become equal so are missing in its short set. Common ones may be
+    # among them, so as many are added to the common numbers: no similar pair is left out.
+    short = sets.select("id", F.expr("array_distinct(transform(shingles, x -> int(x & 2147483647)))").alias("short_set"))
     grouped = grouped.join(posted.join(short, "id", "left"), "id")
-    similar = f"coalesce(array_size(array_intersect(set_a, set_b)) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}, true)"
+    common = "array_size(array_intersect(set_a, set_b)) + least(n_a - array_size(set_a), n_b - array_size(set_b))"
+    similar = f"coalesce(({common}) * {100 + SIMILAR_PERCENT} >= (n_a + n_b) * {SIMILAR_PERCENT}, true)"
     a, b = (
         grouped.select("posting", F.col("id").alias(x), *[F.col(c).alias(f"{new}_{x}") for c, new in SIDE.items()])
         for x in "ab"

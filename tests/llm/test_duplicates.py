@@ -66,6 +66,14 @@ def test_pairs_meet_although_an_earlier_coordinate_agrees_in_its_last_bits_only(
     assert {tuple(r) for r in pairs_between_groups(grouped, no_sets).collect()} == {(1, 2), (1, 3), (2, 4)}
 
 
+def test_pairs_stay_although_common_shingles_end_in_the_same_bits(spark):
+    # Made-up shingles: the first three of documents 1 and 2 end in the same 31 bits. Document 3 has one in common with them.
+    grouped = posted_rows(spark, [(0, 1, [1, 2, 3])])
+    same = [1, 1 + (1 << 31), 1 + (1 << 32), 2]
+    sets = spark.createDataFrame([(1, same), (2, same), (3, [2, 3, 4, 5])], "id long, shingles array<long>")
+    assert {tuple(r) for r in pairs_between_groups(grouped, sets).collect()} == {(1, 2)}
+
+
 def without_later_copies(texts, least):
     """Delete every line of a run of enough words that begins further up as well."""
     runs, first = [], {}
