@@ -17,7 +17,7 @@ from tessera.llm.language_id import in_known_languages
 from tessera.llm.line_runs import without_repeated_runs
 from tessera.llm.near_duplicates import near_duplicates
 from tessera.llm.piece_tokenizer import encode_and_decode
-from tessera.llm.storage import shared_folder
+from tessera.llm.storage import checkpointed, shared_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,9 +32,23 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
     return after.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def one_of_equal_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with only one of several equal rows; whole rows are compared only if an id is repeated."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return checkpointed(docs.distinct())
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    One of several equal rows stays. Documents without an id are compared with no others and stay.
+    Rows that differ must have different ids.
+    """
+    docs = one_of_equal_rows(docs)
+    named = docs.where("doc_id is not null")
+    kept = named.join(near_duplicates(named).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

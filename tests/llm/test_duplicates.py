@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import find_benchmark_passages, without_benchmark_passages
 from tessera.llm.line_runs import without_repeated_runs
@@ -53,6 +54,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_documents_without_id_stay_and_equal_rows_become_one(spark):
+    text = " ".join(f"w{k}" for k in range(30))
+    rows = [(1, text, "x", 1), (2, text, "x", 1), (2, text, "x", 1), (3, "other words", "x", 1), (3, "other words", "x", 1)]
+    rows += [(None, text, "x", 1), (None, text, "x", 1), (None, "own words", "x", 1), (4, None, "x", 1)]
+    found = drop_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, {rows[k] for k in (0, 3, 5, 7, 8)}))
+
+
 def posted_rows(spark, lists):
     """A row for each document in each posting list, all with the same ``brief`` and alone in their groups."""
     rows = [((k << 32) + value, doc, 4, [0] * COORDINATES, doc) for k, value, docs in lists for doc in docs]
