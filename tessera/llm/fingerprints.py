@@ -16,26 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import pieces, ranges
-from tessera.llm.words import NOT_SPACE, buffers, mixed, powers
+from tessera.llm.words import NOT_SPACE, SpanHashes, buffers, mixed
 
-BASE = 0x5851F42D4C957F2D
-_OF_BYTE = np.random.default_rng(8).integers(0, 1 << 63, 256, np.uint64) << np.uint64(1) | np.uint64(1)
 SPAN_WORDS = 3
 COORDINATES = 32
 _FUNCTIONS = np.random.default_rng(88).integers(1 << 62, 1 << 63, COORDINATES, np.uint64) << np.uint64(1) | np.uint64(1)
 
 
 class PrefixHashes:
-    """Polynomial hashes, modulo 2**64, of all prefixes of the bytes of some texts."""
+    """Polynomial hashes of all prefixes of the bytes of some texts."""
 
     def __init__(self, texts: pa.Array):
         self.data, self.offsets = buffers(texts)
-        self.total = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_OF_BYTE[self.data] * powers(BASE, len(self.data))[: len(self.data)], out=self.total[1:])
+        self.hashes = SpanHashes(self.data)
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span; equal spans have equal hashes wherever they stand."""
-        return (self.total[end] - self.total[start]) * powers(pow(BASE, -1, 1 << 64), len(self.data) + 1)[start]
+        return self.hashes.of(start, end)
 
     def common_extension(self, start: np.ndarray, other: PrefixHashes, other_start: np.ndarray, most: np.ndarray) -> np.ndarray:
         """How many bytes from both places on are equal, at most ``most``."""

@@ -6,10 +6,10 @@ window goes into a softmax over the languages; a text's prediction is the mean o
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ TRAINING_WINDOWS = 20_000
 UNDETERMINED = "und"
 #: A text whose best language has a lower mean probability is in none of them.
 LEAST_SCORE = 0.3
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = r"\p{L}"
 
 
 @dataclass
@@ -87,7 +87,7 @@ class ByteNetwork:
             for n, width in enumerate(WIDTHS):
                 own = slice(n * FILTERS, (n + 1) * FILTERS)
                 for offset in range(width):
-                    np.add.at(gradients[3 + n][offset], (windows[rows, where[:, own] + offset], np.arange(FILTERS)), back[:, own])
+                    np.add.at(gradients[3 + n][offset], (windows[batch[rows], where[:, own] + offset], np.arange(FILTERS)), back[:, own])
             for x, g, m, v in zip(state, gradients, first, second, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
@@ -107,7 +107,7 @@ def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def predicted(texts: pa.Array, network: ByteNetwork | None) -> dict[str, object]:
     """Most likely language of each text and its mean probability."""
-    lettered = np.array([bool(LETTER.search(x)) for x in texts.to_pylist()], bool)
+    lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     if network and lettered.any():
         windows, text = windows_of(texts)
@@ -125,18 +125,22 @@ def train_network(labelled: DataFrame, text_column: str = "text", label_column:
 
     One window is taken from a document, at a place that depends on its text, with as much text
     after it as the filters reach. Documents are drawn by a hash of their text, about
-    ``WINDOWS_PER_LANGUAGE`` of each language.
+    ``WINDOWS_PER_LANGUAGE`` of each language and one at least. Null languages and texts without
+    letters aren't used.
     """
     rows = labelled.select(F.col(f"`{label_column}`").alias("lang"), F.col(f"`{text_column}`").alias("text"))
-    rows = rows.where("lang is not null and text rlike '[^\\\\s\\\\d\\\\p{Punct}]'")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
+    place = F.expr(f"1 + pmod(xxhash64(text, 1), greatest(1, length(text) - {WINDOW} + 1))")
+    window = F.col("text").substr(place.cast("int"), F.lit(WINDOW + max(WIDTHS))).alias("text")
+    draw = (F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0).alias("draw")
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER)).select("lang", window, draw)
+    languages = rows.groupBy("lang").agg(F.count("*").alias("documents"), F.min_by("text", "draw").alias("text"), F.min("draw").alias("draw")).toPandas()
+    if languages.empty:
         return None
+    counts = dict(zip(languages["lang"], languages["documents"].tolist(), strict=True))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, WINDOWS_PER_LANGUAGE / n))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003.0
-    place = F.expr(f"1 + pmod(xxhash64(text, 1), greatest(1, length(text) - {WINDOW} + 1))")
-    sample = rows.where(draw <= F.element_at(share, F.col("lang"))).select("lang", F.col("text").substr(place.cast("int"), F.lit(WINDOW + max(WIDTHS))).alias("text"))
-    sample = sample.orderBy(F.xxhash64("text"), "lang").limit(TRAINING_WINDOWS).toPandas()
+    drawn = rows.where(F.col("draw") <= F.element_at(share, F.col("lang")))
+    drawn = drawn.orderBy("draw", "lang", "text").limit(TRAINING_WINDOWS).toPandas()
+    sample = pd.concat([languages[["lang", "text"]], drawn[["lang", "text"]]], ignore_index=True)
     network = ByteNetwork.fresh(sorted(counts))
     windows, text = windows_of(pa.array(sample["text"], pa.string()))
     firsts = np.searchsorted(text, np.arange(len(sample)))

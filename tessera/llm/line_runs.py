@@ -11,16 +11,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts
-from tessera.llm.words import NOT_SPACE, buffers, mixed, powers
+from tessera.llm.words import NOT_SPACE, SpanHashes, buffers, mixed
 
 #: Words that consecutive lines must have together to count as a passage.
 PASSAGE_WORDS = 50
 _BASE = 0xD6E8FEB86659FD93
-_OF_BYTE = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) << np.uint64(1) | np.uint64(1)
 
 
 def line_runs(texts: pa.Array, least_words: int) -> dict[str, object]:
@@ -39,9 +38,7 @@ def line_runs(texts: pa.Array, least_words: int) -> dict[str, object]:
     lines = np.diff(first)
     ends = np.append(starts[1:], len(data))
     ends = ends - (data[ends - 1] == 10) if len(starts) else ends[:0]
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_OF_BYTE[data] * powers(_BASE, len(data))[: len(data)], out=total[1:])
-    name = mixed((total[ends] - total[starts]) * powers(pow(_BASE, -1, 1 << 64), len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    name = mixed(SpanHashes(data).of(starts, ends) + (ends - starts).astype(np.uint64))
 
     inside = NOT_SPACE[data]
     begins = inside.copy()
@@ -82,15 +79,20 @@ def repeated_runs(docs: DataFrame, least_words: int = PASSAGE_WORDS, id_column:
 
     Earlier means in a document with a smaller id, or further up in the same one. A passage is a
     run of whole lines with ``least_words`` words or more; lines are equal if their bytes are.
-    Returns the id and ``runs`` (array of first line and exclusive end, from 0, which may
-    overlap) for documents with such lines. Null and empty texts have none. Ids must be unique.
+    Returns the id and ``runs`` (array of first line and exclusive end, from 0, which neither
+    overlap nor touch) for documents with such lines. Null and empty texts have none. Ids must be unique.
     """
     found = map_texts(docs, lambda texts: line_runs(texts, least_words), "n_lines bigint, runs array<struct<name: bigint, bytes: bigint, start: bigint, end: bigint>>", id_column, text_column)
     found = found.select(F.col(id_column).alias("id"), F.inline("runs"))
     place = F.struct("id", "start")
     firsts = found.groupBy("name", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
     later = found.join(firsts, ["name", "bytes"]).where(place > F.col("first"))
-    return later.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs")).withColumnRenamed("id", id_column)
+    by_start = Window.partitionBy("id").orderBy("start", "end")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    later = later.select("id", "start", "end", F.when(F.col("start") <= reached, 0).otherwise(1).alias("opens"))
+    later = later.withColumn("run", F.sum("opens").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = later.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs")).withColumnRenamed("id", id_column)
 
 
 #: The lines in ``_lines`` without those inside one of ``_runs``.

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fingerprints, language_id, licenses, line_runs, near_duplicates, personal_data, piece_tokenizer, quality
+from tessera.llm import decontamination, fingerprints, language_id, licenses, line_runs, near_duplicates, personal_data, piece_tokenizer, quality, toxicity
 from tessera.llm import token_counts as counts
 
 #: Documents with more tokens don't fit into one training sequence.
@@ -117,3 +117,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = [F.expr(f"bigint(size(filter(spans, s -> s.strict and s.kind = '{k}')))").alias(f"n_{k}") for k in personal_data.KINDS[:4]]
     digest = F.sha2(F.expr(joined.format(strict)).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *count, digest, F.expr(joined.format("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; the others test it."""
+    labels = table(spark, tables_dir, "labels").where(~drawn(5, 0))
+    found = toxicity.score_toxicity(table(spark, tables_dir, "documents"), labels)
+    return found.select("doc_id", drawn(5, 0).alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

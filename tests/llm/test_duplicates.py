@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from tessera.llm.components import connected_components
 from tessera.llm.decontamination import find_benchmark_passages, without_benchmark_passages
+from tessera.llm.fingerprints import PrefixHashes
 from tessera.llm.line_runs import without_repeated_runs
 from tessera.llm.near_duplicates import COORDINATES, near_duplicates, pairs_between_groups
 
@@ -141,3 +144,24 @@ def test_benchmark_passages_equal_brute_force(spark, window, block):
     kept = without_benchmark_passages(docs, benchmark, window, block)
     assert {r.doc_id for r in kept.collect()} == {k for k, (_, hit, _) in expected.items() if not hit}
     assert not any(r.hits for r in find_benchmark_passages(docs, benchmark.limit(0)).collect())
+
+
+def alternating(letters):
+    """A Thue-Morse word: it and its complement have equal polynomial hashes modulo any power of two."""
+    return "".join(letters[bin(k).count("1") % 2] for k in range(4096))
+
+
+def test_texts_of_alternating_patterns_stay_different(spark):
+    pair = [alternating("ab"), alternating("ba")]
+    docs = spark.createDataFrame([(k, text, "x", 1) for k, text in enumerate(pair)], SCHEMA)
+    assert [r.text for r in without_repeated_runs(docs, 1).orderBy("doc_id").collect()] == pair
+    assert near_duplicates(docs).where("kept").count() == 2
+    a, b = (PrefixHashes(pa.array([x])) for x in pair)
+    zero, size = np.array([0]), np.array([4096])
+    assert a.common_extension(zero, b, zero, size)[0] == 0 and a.spans(zero, size) != b.spans(zero, size)
+
+
+def test_many_blank_lines_before_a_passage(spark):
+    text = "\n" * 40_000 + " ".join(f"w{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, "x", 1), (2, text, "x", 1)], SCHEMA)
+    assert {r.doc_id: r.text for r in without_repeated_runs(docs).collect()} == {1: text, 2: ""}
