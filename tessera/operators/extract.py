@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import records as R
@@ -21,25 +21,22 @@ DETECTION_COLUMNS = ("object_key", "object_type", "document_id", "confidence")
 
 
 def parse_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input line with its stripped text and parse: ``keep..., line, _s, _p``."""
-    return lines.select(*keep, "line", strip_ws(F.col("line")).alias("_s")).select(
-        *keep, "line", "_s", R.parse_record(F.col("_s")).alias("_p")
-    )
-
-
-def _record(parsed: DataFrame) -> Column:
-    return R.is_record(F.col("_s"), F.col("_p"))
+    """One row per input line: ``keep..., line``, its stripped and wrapped text and its record, NULL for bad lines."""
+    stripped = lines.select(*keep, "line", strip_ws(F.col("line")).alias("_s"))
+    wrapped = stripped.select("*", R.wrapped(F.col("_s")).alias("_w"))
+    parsed = wrapped.select("*", R.parse_wrapped(F.col("_w")).alias("_p"))
+    return parsed.select(*keep, "line", "_s", "_w", R.record(F.col("_w"), F.col("_p")).alias("_r"))
 
 
 def line_facts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per line: ``keep..., is_record, document_id, n_detections`` (NULL id for non-records)."""
     parsed = parse_lines(lines, keep)
-    ok = _record(parsed)
+    ok = F.col("_r").isNotNull()
     return parsed.select(
         *keep,
         ok.alias("is_record"),
-        F.when(ok, R.document_id(F.col("_p.r.meta"))).alias("document_id"),
-        F.when(ok, F.size(R.detections(F.col("_p")))).otherwise(F.lit(0)).alias("n_detections"),
+        F.when(ok, R.document_id(F.col("_r"))).alias("document_id"),
+        F.when(ok, F.size(R.detections(F.col("_r")))).otherwise(F.lit(0)).alias("n_detections"),
     )
 
 
@@ -51,26 +48,16 @@ def extract_detections(lines: DataFrame, keep: Sequence[str] = ("source_file", "
     ``type`` is a detection; a repeated object key keeps its last entry. Repeated lines give
     repeated detections.
     """
-    parsed = parse_lines(lines, keep)
-    ok = _record(parsed)
-    doc = R.document_id(F.col("_p.r.meta"))
-    dets = F.transform(
-        R.detections(F.col("_p")),
-        lambda d: F.struct(
-            d["object_key"].alias("object_key"),
-            d["object_type"].alias("object_type"),
-            doc.alias("document_id"),
-            d["confidence"].alias("confidence"),
-        ),
-    )
-    return parsed.select(*keep, F.inline(F.when(ok, dets)))
+    # The document is resolved once per line, not for each of its detections.
+    found = parse_lines(lines, keep).select(*keep, R.document_id(F.col("_r")).alias("document_id"), F.inline(R.detections(F.col("_r"))))
+    return found.select(*keep, *DETECTION_COLUMNS)
 
 
 def record_document_ids(lines: DataFrame, keep: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
     """One row per line that is a record: ``keep..., document_id``."""
     parsed = parse_lines(lines, keep)
-    ok = _record(parsed)
-    doc = R.document_id(F.col("_p.r.meta"))
+    ok = F.col("_r").isNotNull()
+    doc = R.document_id(F.col("_r"))
     return parsed.select(
         *keep,
         F.explode(F.when(ok, F.array(doc))).alias("document_id"),
@@ -82,7 +69,7 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Every line that is not a record, unchanged, with ``reason``: blank, malformed or wrong_shape."""
     parsed = parse_lines(lines, keep)
-    reason = R.bad_line_reason(F.col("_s"), F.col("_p"))
+    reason = R.bad_line_reason(F.col("_s"), F.col("_w"), F.col("_r"))
     return parsed.select(
         *keep, "line", F.explode(F.when(reason.isNotNull(), F.array(reason))).alias("reason")
     )

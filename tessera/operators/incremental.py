@@ -1,41 +1,32 @@
 """Incremental index maintenance: fold newly landed detection lines into stored tables.
 
-A store is a folder of Parquet tables, each partitioned by ``merge_id``:
-
-- ``postings`` (``object_type, document_id``): append-only. A merge adds only pairs not yet
-  present, so the union of all partitions is the distinct postings table.
-- ``merged_files`` (``source_file, arrived_at``): the ledger of deliveries already merged. A
-  later merge skips them, so repeating a merge with the same rows changes nothing.
-- ``type_docs`` (``object_type, document_id``): kept pairs at the statistics threshold, append-only.
-- ``type_stats`` (``object_type, n_documents, total_instances, conf_sum``): one snapshot per
-  merge. Each snapshot is the previous one with touched types updated and new types inserted.
-
-Every merge writes its partitions with dynamic partition overwrite, keyed by its ``merge_id``,
-and reads only partitions of earlier merges. Replaying a merge after a failure (a retried
-micro-batch, say) rewrites the same partitions with the same rows: exactly once, without
-locks. Nothing is deleted.
+The tables lie in a :class:`~tessera.sources.bucket_store.BucketStore`, by document or by type. A
+merge looks up only the buckets of the documents and types that it brings, and all it writes
+becomes visible in one commit. After a stop at any point, the same merge can run again.
+
+``deliveries`` is the ledger of what has been merged, so a delivery counts once however often it
+is handed in.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.records import as_float32, passes_threshold
 from tessera.operators.extract import extract_detections
 from tessera.operators.index import build_postings
-
-POSTINGS = "postings"
-LEDGER = "merged_files"
-TYPE_DOCS = "type_docs"
-TYPE_STATS = "type_stats"
-
-_SCHEMAS = {
-    POSTINGS: "object_type string, document_id string, merge_id bigint",
-    LEDGER: "source_file string, arrived_at timestamp_ntz, merge_id bigint",
-    TYPE_DOCS: "object_type string, document_id string, merge_id bigint",
-    TYPE_STATS: "object_type string, n_documents bigint, total_instances bigint, conf_sum double, merge_id bigint",
+from tessera.sources.bucket_store import BucketStore, StoredTable
+
+PAIR = ["object_type", "document_id"]
+DELIVERY = ["source_file", "arrived_at"]
+TABLES = {
+    "postings": StoredTable("object_type string, document_id string", "document_id"),
+    "type_docs": StoredTable("object_type string, document_id string", "document_id"),
+    "type_stats": StoredTable("object_type string, n_documents bigint, total_instances bigint, conf_sum double", "object_type"),
+    "deliveries": StoredTable("source_file string, arrived_at timestamp_ntz", "source_file"),
 }
 
 
@@ -49,106 +40,62 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _path(store: str, table: str) -> str:
-    return f"{store.rstrip('/')}/{table}"
-
-
-def read_store_table(spark: SparkSession, store: str, table: str, before: int | None = None) -> DataFrame:
-    """A store table, optionally only the partitions of merges before ``before``."""
-    try:
-        df = spark.read.schema(_SCHEMAS[table]).parquet(_path(store, table))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        df = spark.createDataFrame([], _SCHEMAS[table])
-    if before is not None:
-        df = df.where(F.col("merge_id") < F.lit(before))
-    return df
+def detection_store(spark: SparkSession, path: str) -> BucketStore:
+    """The postings and statistics stored at ``path``; a new store is empty."""
+    return BucketStore(spark, path, TABLES)
 
 
-def _write_partition(df: DataFrame, store: str, table: str, merge_id: int) -> None:
-    (
-        df.withColumn("merge_id", F.lit(merge_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merge_id")
-        .parquet(_path(store, table))
-    )
+def not_stored(store: BucketStore, table: str, rows: DataFrame) -> DataFrame:
+    """The rows that ``table`` doesn't hold yet, looked up in their buckets only."""
+    return rows.join(store.read(table, store.touched(table, rows)), rows.columns, "left_anti")
 
 
-def _unmerged(spark: SparkSession, store: str, lines: DataFrame, merge_id: int) -> DataFrame:
-    ledger = read_store_table(spark, store, LEDGER, before=merge_id).select("source_file", "arrived_at")
-    return lines.join(ledger, ["source_file", "arrived_at"], "left_anti")
+def _new_deliveries(store: BucketStore, lines: DataFrame) -> DataFrame:
+    return not_stored(store, "deliveries", lines.select(*DELIVERY).distinct()).checkpoint()
 
 
-def _record_deliveries(lines: DataFrame, store: str, merge_id: int) -> None:
-    _write_partition(lines.select("source_file", "arrived_at").distinct(), store, LEDGER, merge_id)
+def merge_lines_into_postings(store: BucketStore, lines: DataFrame) -> bool:
+    """Add the postings of ``lines`` (``source_file, arrived_at, line``) that the store doesn't hold yet.
 
-
-def merge_lines_into_postings(spark: SparkSession, store: str, lines: DataFrame, merge_id: int) -> None:
-    """Add the postings of ``lines`` that the store does not hold yet, then record the deliveries.
-
-    ``lines`` has ``source_file, arrived_at, line``. Deliveries already in the ledger are skipped.
+    Deliveries in the ledger are skipped. False if there was no other, and nothing was written.
     """
-    fresh = _unmerged(spark, store, lines, merge_id)
-    existing = read_store_table(spark, store, POSTINGS, before=merge_id).select("object_type", "document_id")
-    new_pairs = build_postings(extract_detections(fresh, keep=())).join(
-        existing, ["object_type", "document_id"], "left_anti"
-    )
-    _write_partition(new_pairs, store, POSTINGS, merge_id)
-    _record_deliveries(fresh, store, merge_id)
-
-
-def read_postings(spark: SparkSession, store: str) -> DataFrame:
-    """The stored postings: the union of all merges."""
-    return read_store_table(spark, store, POSTINGS).select("object_type", "document_id")
-
-
-def _latest_stats(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
-    snapshots = read_store_table(spark, store, TYPE_STATS, before=before)
-    latest = snapshots.select(F.max("merge_id")).scalar()
-    return snapshots.where(F.col("merge_id") == latest).drop("merge_id")
+    deliveries = _new_deliveries(store, lines)
+    if deliveries.isEmpty():
+        return False
+    pairs = build_postings(extract_detections(lines.join(deliveries, DELIVERY, "left_semi"), keep=())).checkpoint()
+    store.commit(f"merge-{uuid.uuid4().hex}", added={"postings": not_stored(store, "postings", pairs), "deliveries": deliveries})
+    return True
 
 
-def merge_lines_into_type_stats(
-    spark: SparkSession, store: str, lines: DataFrame, merge_id: int, min_confidence: float = 0.0
-) -> None:
-    """Fold ``lines`` into the stored per-type documents, instances and confidence sums.
+def add_type_stats(store: BucketStore, detections: DataFrame, name: str, min_confidence: float = 0.0, deliveries: DataFrame | None = None) -> None:
+    """Fold detections into the stored per-type documents, instances and confidence sums, in one commit.
 
-    Documents new to a type are found by an anti-join with the stored kept pairs. Instances
-    and the sum of 32-bit confidences add up. The new snapshot is the previous one, with
-    touched types updated and new types inserted.
+    Instances and sums of 32-bit confidences add up. Documents count once for each type.
     """
-    fresh = _unmerged(spark, store, lines, merge_id)
-    kept = extract_detections(fresh, keep=()).where(passes_threshold(F.col("confidence"), min_confidence))
-    per_pair = kept.groupBy("object_type", "document_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(as_float32(F.col("confidence")).cast("double")).alias("_s")
-    )
-    known = read_store_table(spark, store, TYPE_DOCS, before=merge_id).select("object_type", "document_id")
-    new_docs = per_pair.select("object_type", "document_id").join(known, ["object_type", "document_id"], "left_anti")
-    _write_partition(new_docs, store, TYPE_DOCS, merge_id)
-
-    stored_new_docs = read_store_table(spark, store, TYPE_DOCS).where(F.col("merge_id") == merge_id)
-    doc_delta = stored_new_docs.groupBy("object_type").agg(F.count(F.lit(1)).alias("_d"))
-    delta = per_pair.groupBy("object_type").agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s")).join(
-        doc_delta, "object_type", "left"
-    )
-    previous = _latest_stats(spark, store, before=merge_id)
-    snapshot = previous.join(delta, "object_type", "full_outer").select(
-        "object_type",
-        (F.coalesce("n_documents", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast("bigint").alias("n_documents"),
-        (F.coalesce("total_instances", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("total_instances"),
-        (F.coalesce("conf_sum", F.lit(0.0)) + F.coalesce("_s", F.lit(0.0))).alias("conf_sum"),
-    )
-    _write_partition(snapshot, store, TYPE_STATS, merge_id)
-    _record_deliveries(fresh, store, merge_id)
-
-
-def read_type_stats(spark: SparkSession, store: str) -> DataFrame:
-    """The latest per-type statistics: ``object_type, n_documents, total_instances, avg_confidence``."""
-    return _latest_stats(spark, store).where(F.col("total_instances") > 0).select(
-        "object_type",
-        "n_documents",
-        "total_instances",
-        (F.col("conf_sum") / F.col("total_instances")).alias("avg_confidence"),
-    )
+    kept = detections.where(passes_threshold(F.col("confidence"), min_confidence))
+    pairs = kept.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.sum(as_float32(F.col("confidence")).cast("double")).alias("s")).checkpoint()
+    new_docs = not_stored(store, "type_docs", pairs.select(*PAIR)).checkpoint()
+    more = new_docs.groupBy("object_type").agg(F.count(F.lit(1)).alias("d"))
+    more = pairs.groupBy("object_type").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).join(more, "object_type", "left")
+    buckets = store.touched("type_stats", pairs)
+    stats = store.read("type_stats", buckets).join(more, "object_type", "full_outer")
+    total = lambda old, new: (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(old)
+    stats = stats.select("object_type", total("n_documents", "d"), total("total_instances", "n"), total("conf_sum", "s"))
+    added = {"type_docs": new_docs} | ({} if deliveries is None else {"deliveries": deliveries})
+    store.commit(name, added, replaced={"type_stats": (stats, buckets)})
+
+
+def merge_lines_into_type_stats(store: BucketStore, lines: DataFrame, min_confidence: float = 0.0) -> bool:
+    """Fold ``lines`` into the stored statistics; deliveries in the ledger are skipped, as for postings."""
+    deliveries = _new_deliveries(store, lines)
+    if deliveries.isEmpty():
+        return False
+    detections = extract_detections(lines.join(deliveries, DELIVERY, "left_semi"), keep=())
+    add_type_stats(store, detections, f"merge-{uuid.uuid4().hex}", min_confidence, deliveries)
+    return True
+
+
+def read_type_stats(store: BucketStore) -> DataFrame:
+    """The per-type statistics: ``object_type, n_documents, total_instances, avg_confidence``."""
+    mean = (F.col("conf_sum") / F.col("total_instances")).alias("avg_confidence")
+    return store.read("type_stats").select("object_type", "n_documents", "total_instances", mean)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.records import UNKNOWN_DOCUMENT
-from tessera.functions.records import detections, document_id, is_record
+from tessera.functions.records import detections, document_id
 from tessera.operators.extract import line_facts, parse_lines
 
 # Relative standard deviation of the approximate distinct counts: about 1%, well inside a
@@ -29,21 +29,15 @@ def index_build_report(lines: DataFrame) -> DataFrame:
     counts everything.
     """
     parsed = parse_lines(lines)
-    ok = is_record(F.col("_s"), F.col("_p"))
-    doc = document_id(F.col("_p.r.meta"))
-    rows = parsed.select(
-        ok.alias("_ok"),
-        F.posexplode_outer(
-            F.when(ok, F.transform(detections(F.col("_p")), lambda d: F.struct(d["object_type"].alias("t"), doc.alias("d"))))
-        ).alias("_pos", "_det"),
-    )
+    ok, doc = F.col("_r").isNotNull(), document_id(F.col("_r"))
+    rows = parsed.select(ok.alias("_ok"), doc.alias("_doc"), F.posexplode_outer(detections(F.col("_r"))).alias("_pos", "_det"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return rows.agg(
         F.count_if(first).alias("total_lines"),
         F.count_if(first & F.col("_ok")).alias("parsed_lines"),
-        F.count_distinct("_det.t").alias("total_types"),
+        F.count_distinct("_det.object_type").alias("total_types"),
         F.count("_det").alias("total_pairs"),
-        F.count_distinct("_det.d").alias("unique_docs"),
+        F.count_distinct(F.when(F.col("_det").isNotNull(), F.col("_doc"))).alias("unique_docs"),
     )
 
 

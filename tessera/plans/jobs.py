@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.records import as_float32, detections, document_id, is_record, passes_threshold
+from tessera.functions.records import as_float32, detections, document_id, passes_threshold
 from tessera.operators.export import unexportable_postings
 from tessera.operators.extract import parse_lines
 from tessera.operators.index import build_index, join_sorted_ids, merge_postings
@@ -37,21 +37,17 @@ def pair_counts(lines: DataFrame, min_confidence: float | None = None) -> DataFr
     detections that pass the threshold count as instances.
     """
     parsed = parse_lines(lines)
-    ok = is_record(F.col("_s"), F.col("_p"))
-    doc = document_id(F.col("_p.r.meta"))
-    dets = detections(F.col("_p"))
+    ok = F.col("_r").isNotNull()
+    doc = document_id(F.col("_r"))
+    dets = detections(F.col("_r"))
     if min_confidence is not None:
         dets = F.filter(dets, lambda d: passes_threshold(d["confidence"], min_confidence))
-    per_line = parsed.select(
-        ok.alias("_ok"),
-        F.posexplode_outer(
-            F.when(ok, F.transform(dets, lambda d: F.struct(d["object_type"].alias("t"), doc.alias("d"), d["confidence"].alias("c"))))
-        ).alias("_pos", "_det"),
-    )
+    per_line = parsed.select(ok.alias("_ok"), doc.alias("_doc"), F.posexplode_outer(dets).alias("_pos", "_det"))
     first = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    return per_line.groupBy(F.col("_det.t").alias("object_type"), F.col("_det.d").alias("document_id")).agg(
+    found = F.when(F.col("_det").isNotNull(), F.col("_doc"))
+    return per_line.groupBy(F.col("_det.object_type").alias("object_type"), found.alias("document_id")).agg(
         F.count("_det").alias("instances"),
-        F.sum(as_float32(F.col("_det.c")).cast("double")).alias("conf_sum"),
+        F.sum(as_float32(F.col("_det.confidence")).cast("double")).alias("conf_sum"),
         F.count_if(first).alias("lines"),
         F.count_if(first & F.col("_ok")).alias("parsed_lines"),
     )

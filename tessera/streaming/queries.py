@@ -1,7 +1,7 @@
 """Streaming queries as functions of ``(spark, tables_dir)``.
 
-Each reads its table as a file stream (``maxFilesPerTrigger=1``, so files are taken oldest
-first, whole files at a time) and runs the job until all available input is processed. It
+Each reads its table as a file stream (files are taken oldest first, as many whole ones at a time
+as have ``BATCH_BYTES`` together) and runs the job until all available input is processed. It
 then returns the output table as a batch DataFrame. Output and checkpoints go to a fresh
 folder under the session's ``spark.checkpoint.dir``; restarting a job on the same folders
 resumes where it stopped.
@@ -11,16 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.operators.incremental import detection_store, read_type_stats
 from tessera.plans.incremental_queries import new_store
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
+#: Bytes of files that one micro-batch takes in; a larger file is a batch of its own.
+BATCH_BYTES = 4 << 30
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet table ``name`` of ``tables_dir`` as a file stream."""
     schema = read_table(spark, tables_dir, name).schema
     # As a glob pattern, the path may be one file as well as a folder of part files.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(f"{tables_dir}/{{{name}}}.parquet")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(f"{tables_dir}/{{{name}}}.parquet")
 
 
 def run_until_caught_up(queries) -> None:
@@ -38,15 +43,15 @@ def stream_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_store(spark, "stream-postings")
     lines = stream_table(spark, tables_dir, "detection_lines")
     run_until_caught_up(jobs.start_postings_stream(lines, f"{root}/postings", f"{root}/quarantine", f"{root}/_checkpoints"))
-    return spark.read.parquet(f"{root}/postings")
+    return jobs.read_stream_postings(spark, f"{root}/postings")
 
 
 def stream_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-type documents, instances and mean confidence (threshold 0.0)."""
     root = new_store(spark, "stream-type-stats")
     lines = stream_table(spark, tables_dir, "detection_lines")
-    run_until_caught_up(jobs.start_type_stats_stream(lines, f"{root}/type_docs", f"{root}/type_totals", f"{root}/_checkpoints"))
-    return jobs.read_type_stats(spark, f"{root}/type_docs", f"{root}/type_totals")
+    run_until_caught_up(jobs.start_type_stats_stream(lines, f"{root}/stats", f"{root}/_checkpoints"))
+    return read_type_stats(detection_store(spark, f"{root}/stats"))
 
 
 def hourly_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,4 +76,4 @@ def stream_word_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_store(spark, "stream-words")
     articles = stream_table(spark, tables_dir, "articles")
     run_until_caught_up(jobs.start_word_postings_stream(articles, f"{root}/word_postings", f"{root}/_checkpoints"))
-    return spark.read.parquet(f"{root}/word_postings")
+    return jobs.read_stream_word_postings(spark, f"{root}/word_postings")

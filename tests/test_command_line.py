@@ -1,8 +1,10 @@
+import os
+
 import pytest
 
 from tessera.__main__ import print_rows
-from tessera.functions import records
-from tessera.operators.incremental import read_store_table
+from tessera.operators.extract import quarantine_bad_lines
+from tessera.operators.incremental import detection_store
 from tessera.streaming.queries import run_until_caught_up, stream_table
 
 
@@ -20,15 +22,15 @@ def test_streams_read_folders_of_part_files(spark, scratch, files):
 
 
 def test_only_a_missing_store_counts_as_empty(spark, scratch):
-    assert read_store_table(spark, scratch, "postings").count() == 0
-    with open(f"{scratch}/postings", "w") as file:
+    assert detection_store(spark, scratch).read("postings").count() == 0
+    os.makedirs(f"{scratch}/commits/number=1/name=x")
+    with open(f"{scratch}/commits/number=1/name=x/part", "w") as file:
         file.write("not Parquet")
     with pytest.raises(Exception):
-        read_store_table(spark, scratch, "postings").count()
+        detection_store(spark, scratch).read("postings").count()
 
 
 def test_text_after_a_value_disqualifies_it(spark):
     lines = ['{"types":{"1":{"type":"a"}}},"x":{}', '42,"x":1', '{"types":{}}', "42"]
-    rows = spark.createDataFrame([(x,) for x in lines], "s string")
-    reason = records.bad_line_reason(rows.s, records.parse_record(rows.s))
-    assert [r[0] for r in rows.select(reason).collect()] == ["malformed", "malformed", None, "wrong_shape"]
+    rows = quarantine_bad_lines(spark.createDataFrame([(x,) for x in lines], "line string"), keep=()).collect()
+    assert [(r.line, r.reason) for r in rows] == [(lines[0], "malformed"), (lines[1], "malformed"), ("42", "wrong_shape")]

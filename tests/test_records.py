@@ -79,14 +79,37 @@ AWKWARD = [
     ('{"types":{"1":5}}', []),
     ('{"meta":null,"types":{"1":null,"2":{"type":"a"}}}', [("a", "unknown")]),
     ('﻿{"types":{"1":{"type":"a"}}}', []),
+    ('{"types":{"1":{"type":"a"}}},"x":{}', []),
+    ('{"types":{"1":{"type":"a","confidence":NaN}}},"x":{}', []),
+    ('{"types":{"1":{"type":"a"}}},"eol":{}}},"w":{"r":{}', []),
+    ('{"types":{"1":{"type":"a","type":{"x":1,"x":2}}}}', [('{"x":1,"x":2}', "unknown")]),
+    ('{"types":{"1":{"type":"a","type":null}}}', []),
+    ('{"types":[1],"types":{"1":5,"1":{"type":"a"},"2":{"type":"b"}},"meta":7,"meta":{"z":1,"a":1}}', [("a", "z"), ("b", "z")]),
+    ('{"types":{"1":{"type":"a"},"1":5}}', []),
+    ('{"types":{"1":{"type":"a"}},"types":[]}', []),
+    ('{"types":{"1":{"type":7.0},"2":{"type":{"b":"\\"s","a":[true,"x"]}},"3":{"type":"7"},"4":{"type":NaN},"5":{"type":-0.0}}}',
+     [("7.0", "unknown"), ('{"b":"\\"s","a":[true,"x"]}', "unknown"), ("7", "unknown"), ("NaN", "unknown")]),
+    ('{"types":{"1":{"type":"false"},"2":{"type":"[]"},"3":{"type":"null"},"4":{"type":true}}}',
+     [("false", "unknown"), ("[]", "unknown"), ("null", "unknown"), ("true", "unknown")]),
+    ('{"meta":{"stypes":1,"s":2},"types":{"s":{"type":"s"}}}', [("s", "stypes")]),
+    ('{"meta":{"a\\"b\\\\":1},"types":{"1":{"type":"\\u0061"}}}', [("a", 'a"b\\')]),
     ('  {"meta":{"PERSON":1,"Other":1,"x":1},"types":{"1":{"type":"a"}}}\r', [("a", "x")]),
 ]
 
 
 def test_awkward_records(spark):
-    for line, expected in AWKWARD:
-        got = [(r.object_type, r.document_id) for r in extract.extract_detections(lines_df(spark, [line])).collect()]
-        assert sorted(got) == sorted(expected), line
+    found = extract.extract_detections(lines_df(spark, [line for line, _ in AWKWARD])).collect()
+    for n, (line, expected) in enumerate(AWKWARD, 1):
+        assert sorted((r.object_type, r.document_id) for r in found if r.line_no == n) == sorted(expected), line
+
+
+def test_confidence_text_of_any_script(spark):
+    values = ['"１.５"', '"٣"', '"true"', '"NaN"', '" 1_0 "', "1e2", '"0x1"', "-Infinity", '"s1"', '{"a":1}']
+    types = ",".join(f'"{k}":{{"type":"a","confidence":{v}}}' for k, v in enumerate(values))
+    rows = extract.extract_detections(lines_df(spark, [f'{{"types":{{{types}}}}}'])).collect()
+    found = {int(r.object_key): r.confidence for r in rows}
+    assert math.isnan(found.pop(3))
+    assert found == {0: 1.5, 1: 3.0, 2: None, 4: 10.0, 5: 100.0, 6: None, 7: -math.inf, 8: None, 9: None}
 
 
 def test_confidence_coercion(spark):
