@@ -27,9 +27,22 @@ def build_postings(detections: DataFrame, term_col: str = "object_type", doc_col
     return detections.select(term_col, doc_col).distinct()
 
 
-def join_sorted_ids(ids):
-    """Distinct ids sorted by code point and joined with one comma."""
-    return F.array_join(F.array_sort(ids), ",")
+def join_sorted_ids(rows: DataFrame, group: str, doc_col: str, out_col: str, sums: Sequence[str] = ()) -> DataFrame:
+    """Per ``group``: its ids sorted by code point and joined with one comma, ``n_documents`` and ``sums``.
+
+    ``rows`` has each id of a group once. Rows are dealt by ranges of group and id, so the list of a
+    hot group is sorted and joined piece by piece in many tasks; the last step only puts the
+    pieces, one for each range, behind each other.
+    """
+    rows = rows.select(group, F.col(doc_col).cast("string").alias("_id"), *sums).repartitionByRange(group, "_id")
+    pieces = rows.withColumn("_piece", F.spark_partition_id()).groupBy(group, "_piece").agg(
+        F.array_join(F.array_sort(F.collect_list("_id")), ",").alias("_ids"), F.count(F.lit(1)).alias("n_documents"), *[F.sum(c).alias(c) for c in sums]
+    )
+    return pieces.groupBy(group).agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("_piece", "_ids")))["_ids"], ",").alias(out_col),
+        F.sum("n_documents").alias("n_documents"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
 
 
 def build_index(
@@ -37,11 +50,9 @@ def build_index(
 ) -> DataFrame:
     """One row per term with its documents sorted (as strings, by code point) and comma-joined.
 
-    ``postings`` must already be distinct; the per-term aggregate then only collects ids.
+    ``postings`` must already be distinct.
     """
-    return postings.groupBy(term_col).agg(
-        join_sorted_ids(F.collect_list(F.col(doc_col).cast("string"))).alias(out_col)
-    )
+    return join_sorted_ids(postings, term_col, doc_col, out_col).select(term_col, out_col)
 
 
 def _per_posting_stats(detections: DataFrame, min_confidence: float) -> DataFrame:
@@ -52,15 +63,12 @@ def _per_posting_stats(detections: DataFrame, min_confidence: float) -> DataFram
     )
 
 
-def _per_type_stats(per_posting: DataFrame, group: Sequence[str] = ("object_type",), with_documents: bool = False):
-    aggs = [
+def _per_type_stats(per_posting: DataFrame, group: Sequence[str] = ("object_type",)):
+    return per_posting.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum("_n").alias("total_instances"),
         (F.sum("_s") / F.sum("_n")).alias("avg_confidence"),
-    ]
-    if with_documents:
-        aggs.append(join_sorted_ids(F.collect_list("document_id")).alias("documents"))
-    return per_posting.groupBy(*group).agg(*aggs)
+    )
 
 
 def build_index_with_stats(detections: DataFrame, min_confidence: float = 0.0) -> DataFrame:
@@ -69,8 +77,14 @@ def build_index_with_stats(detections: DataFrame, min_confidence: float = 0.0) -
     Columns: ``object_type, documents, avg_confidence, total_instances``. The mean is taken over
     kept detections, each narrowed to a 32-bit float first; instances count every kept object.
     """
-    stats = _per_type_stats(_per_posting_stats(detections, min_confidence), with_documents=True)
-    return stats.select("object_type", "documents", "avg_confidence", "total_instances")
+    return index_with_stats(_per_posting_stats(detections, min_confidence), "_n", "_s")
+
+
+def index_with_stats(per_posting: DataFrame, instances: str, conf_sum: str) -> DataFrame:
+    """The same from one row per posting with its number of instances and sum of confidences."""
+    stats = join_sorted_ids(per_posting, "object_type", "document_id", "documents", [instances, conf_sum])
+    mean = (F.col(conf_sum) / F.col(instances)).alias("avg_confidence")
+    return stats.select("object_type", "documents", mean, F.col(instances).alias("total_instances"))
 
 
 def type_confidence_stats(detections: DataFrame, min_confidence: float = 0.5) -> DataFrame:

@@ -172,10 +172,7 @@ def summarize_hits(
 
     Queries without hits get ``0`` and the empty string.
     """
-    per_query = hits.groupBy(id_col).agg(
-        F.count(F.lit(1)).alias("n_documents"),
-        join_sorted_ids(F.collect_list(F.col(doc_col).cast("string"))).alias("documents"),
-    )
+    per_query = join_sorted_ids(hits, id_col, doc_col, "documents")
     return query_ids.select(id_col).join(per_query, id_col, "left").select(
         id_col,
         F.coalesce(F.col("n_documents"), F.lit(0).cast("bigint")).alias("n_documents"),

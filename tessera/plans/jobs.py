@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.records import as_float32, detections, document_id, passes_threshold
 from tessera.operators.export import unexportable_postings
 from tessera.operators.extract import parse_lines
-from tessera.operators.index import build_index, join_sorted_ids, merge_postings
+from tessera.operators.index import build_index, index_with_stats, merge_postings
 from tessera.operators.incremental import checkpoint_root
 from tessera.sources.index_text import read_saved_index, write_index_stats_csv, write_index_tsv
 from tessera.sources.postings_store import write_postings
@@ -115,11 +115,7 @@ def build_object_index_with_stats_job(
     counts = _materialize(
         spark, pair_counts(scan_records(spark, input_path), min_confidence), f"{work}/pair_counts"
     ).where(F.col("instances") > 0)
-    stats = counts.groupBy("object_type").agg(
-        join_sorted_ids(F.collect_list("document_id")).alias("documents"),
-        (F.sum("conf_sum") / F.sum("instances")).alias("avg_confidence"),
-        F.sum("instances").alias("total_instances"),
-    )
+    stats = index_with_stats(counts, "instances", "conf_sum")
     stats = _materialize(spark, stats, f"{work}/index_with_stats")
     write_index_stats_csv(stats, output_path.rstrip("/") + "_with_stats")
     write_index_tsv(stats, output_path)

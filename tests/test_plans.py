@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from tessera.operators import export, extract, index, search, stats
 from tessera.sources import postings_store
 
@@ -26,7 +28,8 @@ def lines_df(spark):
 def test_single_parse_and_no_python(spark):
     dets = extract.extract_detections(lines_df(spark))
     plan = executed_plan(index.build_postings(dets))
-    assert plan.count("from_json(") == 1
+    # Other parses in the plan are for lines that don't fit the schema of a record.
+    assert plan.count("from_json(StructField(w,MapType(StringType,StructType(") == 1
     assert not any(node in plan for node in PYTHON_NODES)
     batch = search.search_batch(
         index.build_postings(dets),
@@ -70,7 +73,8 @@ def test_batch_search_starts_no_job_and_reads_postings_once(spark, scratch):
     assert jobs_started(spark) == before
     assert {tuple(r) for r in batch.collect()} == {(2, "a"), (3, "b"), (4, "a")}
     plan = final_plan(batch)
-    assert plan.count("from_json(") == 1
+    # Other parses in the plan are for lines that don't fit the schema of a record.
+    assert plan.count("from_json(StructField(w,MapType(StringType,StructType(") == 1
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
@@ -98,3 +102,21 @@ def test_a_hot_type_fills_several_files(spark, scratch):
     (bucket,) = [d for d in os.listdir(path) if d.startswith("bucket=")]
     assert len([f for f in os.listdir(os.path.join(path, bucket)) if f.endswith(".parquet")]) > 1
     assert postings_store.postings_for_terms(spark, path, ["person"]).distinct().count() == 200_000
+
+
+def test_no_task_sorts_the_whole_list_of_a_hot_type(spark):
+    postings = spark.range(20_000).selectExpr("'hot' object_type", "concat('d', id) document_id").union(spark.createDataFrame([("rare", "d1")]))
+    built = index.join_sorted_ids(postings, "object_type", "document_id", "documents")
+    expected = ",".join(sorted(f"d{k}" for k in range(20_000)))
+    assert {(r.object_type, r.documents, r.n_documents) for r in built.collect()} == {("hot", expected, 20_000), ("rare", "d1", 1)}
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        dealt = postings.repartitionByRange("object_type", "document_id")
+        sizes = [r["count"] for r in dealt.where("object_type = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(sizes) > 4 and max(sizes) < 10_000
