@@ -7,11 +7,11 @@ looking at the characters again. A fingerprint keeps the smallest hashes over al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,69 +80,35 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(1)
 
 
-def with_next_document(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows dealt and sorted so that each is followed by the document of the next smaller id.
+def compare_texts(docs: DataFrame, others: Sequence[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Fingerprint every text, and compare it with those in other columns of its row.
 
-    Documents are cut into ranges of ids. The first document of each range also goes to the end
-    of the range before it, and the very first one to the end of the last. Returns ``place``
-    (odd for those additions), ``id`` and ``text``.
-    """
-    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.coalesce(f"`{text_column}`", F.lit("")).alias("text"))
-    count = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = rows.select("id").repartitionByRange(count, F.desc("id")).groupBy(F.spark_partition_id()).agg(F.max("id").alias("first")).collect()
-    firsts = np.sort(np.array([r["first"] for r in bounds], np.int64))
-
-    @F.pandas_udf("array<int>")
-    def places(ids: pd.Series) -> pd.Series:
-        value = ids.to_numpy(np.int64)
-        part = len(firsts) - 1 - np.searchsorted(firsts, value)
-        first = firsts[np.searchsorted(firsts, value)] == value
-        return pd.Series([[2 * p, 2 * ((p or len(firsts)) - 1) + 1] if f else [2 * p] for p, f in zip(part.tolist(), first.tolist(), strict=True)])
-
-    placed = rows.select(F.explode(places("id")).alias("place"), "id", "text")
-    return placed.repartition(F.expr("place div 2")).sortWithinPartitions(F.expr("place div 2"), "place", F.desc("id"))
-
-
-def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprint every text and an edited version of it, and compare them.
-
-    The edited text has its last half replaced by as much of the beginning of the next document,
-    in descending order of ids, or all of it if that is shorter; the last document is followed by
-    the first. Ids must be unique integers. A null text counts as empty. Returns the id,
-    ``n_chars``, ``edited`` (the text), ``fingerprint``, ``edited_fingerprint``, ``near_edited``
-    and ``near_next`` (0 to 1: likeness to the edited text and to the next document) and
-    ``common_bytes`` (how far text and edited text are equal from the start on).
+    A null text counts as empty; ids may be null or repeated. Returns, one row per row of ``docs``,
+    the id, ``n_chars``, ``fingerprint`` and for each column in ``others`` its own
+    ``<column>_fingerprint``, ``near_<column>`` (0 to 1: how alike the two are) and
+    ``common_bytes_<column>`` (how far the texts are equal from the start on). Equal texts have equal
+    fingerprints.
     """
     id_type = docs.select(id_column).schema[0].dataType.simpleString()
 
-    def compared(ids: pa.Array, texts: pa.Array, emit: np.ndarray) -> pa.RecordBatch:
-        """Rows for all but the last text, where ``emit`` says so."""
-        own = texts.to_pylist()
-        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(own, own[1:], strict=False)]
-        a, b = PrefixHashes(texts), PrefixHashes(pa.array(edited, pa.string()))
-        of_texts, of_edited = a.sketch(), b.sketch()
-        most = np.minimum(np.diff(a.offsets)[:-1], np.diff(b.offsets))
-        columns = {
-            "id": ids[:-1],
-            "n_chars": pa.array(np.array(list(map(len, own[:-1])), np.int64)),
-            "edited": pa.array(edited, pa.string()),
-            "fingerprint": pa.array(fingerprints(of_texts[:-1]), pa.string()),
-            "edited_fingerprint": pa.array(fingerprints(of_edited), pa.string()),
-            "near_edited": pa.array(likeness(of_texts[:-1], of_edited)),
-            "near_next": pa.array(likeness(of_texts[:-1], of_texts[1:])),
-            "common_bytes": pa.array(a.common_extension(a.offsets[:-2], b, b.offsets[:-1], most)),
-        }
-        return pa.RecordBatch.from_pydict(columns).filter(pa.array(emit))
+    def compared(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = pc.fill_null(batch.column("text"), "")
+        own = PrefixHashes(texts)
+        sketch, size = own.sketch(), np.diff(own.offsets)
+        columns = {"id": batch.column("id"), "n_chars": pc.utf8_length(texts).cast(pa.int64()), "fingerprint": pa.array(fingerprints(sketch), pa.string())}
+        for k, name in enumerate(others):
+            other = PrefixHashes(pc.fill_null(batch.column(f"other{k}"), ""))
+            its = other.sketch()
+            most = np.minimum(size, np.diff(other.offsets))
+            columns[f"{name}_fingerprint"] = pa.array(fingerprints(its), pa.string())
+            columns[f"near_{name}"] = pa.array(likeness(sketch, its))
+            columns[f"common_bytes_{name}"] = pa.array(own.common_extension(own.offsets[:-1], other, other.offsets[:-1], most))
+        return pa.RecordBatch.from_pydict(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                rows = pa.concat_batches([held, piece]) if held else piece
-                held = rows.slice(rows.num_rows - 1)
-                if rows.num_rows > 1:
-                    emit = rows.column("place").to_numpy()[:-1] % 2 == 0
-                    yield compared(rows.column("id"), rows.column("text"), emit)
-
-    schema = f"id {id_type}, n_chars bigint, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, common_bytes bigint"
-    return with_next_document(docs, id_column, text_column).mapInArrow(run, schema).withColumnRenamed("id", id_column)
+            yield from map(compared, pieces(batch, "text"))
+
+    rows = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), *[F.col(f"`{c}`").alias(f"other{k}") for k, c in enumerate(others)])
+    schema = f"id {id_type}, n_chars bigint, fingerprint string" + "".join(f", `{c}_fingerprint` string, `near_{c}` double, `common_bytes_{c}` bigint" for c in others)
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_column)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fingerprints, language_id, licenses, line_runs, near_duplicates, personal_data, piece_tokenizer, quality, toxicity
+from tessera.llm import decontamination, language_id, licenses, line_runs, near_duplicates, personal_data, piece_tokenizer, quality, toxicity
 from tessera.llm import token_counts as counts
 
 #: Documents with more tokens don't fit into one training sequence.
@@ -89,13 +89,6 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version, and how alike they are."""
-    found = fingerprints.compare_with_edits(table(spark, tables_dir, "documents"))
-    digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
-    return found.select("doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_bytes")
-
-
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that repeat a benchmark item, and the items."""
     found = decontamination.find_benchmark_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
