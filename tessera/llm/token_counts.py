@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.normalizers import Lowercase
 
 from tessera.llm.batches import map_texts, ranges
 from tessera.llm.pair_table import PairTable
@@ -42,6 +43,15 @@ def byte_names() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+@cache
+def newer_capitals() -> tuple[regex.Pattern, dict[str, str]]:
+    """Capitals that the tokenizer library knows and Python's Unicode tables don't, with their small letters."""
+    lower = Lowercase().normalize_str
+    unknown = (c for c in map(chr, range(0x20000)) if unicodedata.category(c) == "Cn")
+    found = {c: small for c in unknown if (small := lower(c)) != c}
+    return regex.compile(f"[{''.join(found)}]" if found else "(?!)"), found
+
+
 class CountingTransducer:
     """Counts the tokens of words for one byte-level BPE vocabulary with word ends.
 
@@ -161,7 +171,9 @@ class CountingTransducer:
                 found = regex.compile(r"\p{White_Space}").search(text, end)
                 end = found.start() if found else len(text)
             part = text[start:end]
-            part = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            if not part.isascii():
+                newer, small = newer_capitals()
+                part = newer.sub(lambda m: small[m[0]], unicodedata.normalize("NFC", part).replace("Σ", "σ"))
             out.append(self.words.findall(part.lower()))
             start = end
         return out

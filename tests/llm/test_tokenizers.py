@@ -17,7 +17,7 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [
     "", " ", "   a", " a ", "\n\n x", "a\n b", "▁▁x", "x▁y", "<s>", "<0x0A>", "\x00a", "日本語テキスト", "🎉🎉 emoji", "É́",
     "a" * 5000, "ab" * 3000, "thes" * 2000 + "x", " " * 5000 + "the" + " " * 77, "<|endoftext|>", "a<|startoftext|>b",
-    "ΑΣ ΣΑΣ", "İstanbul", "it's don't I'll 'S", "１２３ 123", "\x1c\x85 a", "!!!" * 300,
+    "ΑΣ ΣΑΣ", "İstanbul", "it's don't I'll 'S", "１２３ 123", "\x1c\x85 a", "!!!" * 300, "x\ua7cby \ua7dc\ua7dc, \u1c89 a\U00010d50b",
     *(" " * n + "the" for n in range(1, 80)),
 ]
 
