@@ -36,6 +36,11 @@ def main(argv=None) -> None:
     b.add_argument("input_path")
     b.add_argument("output_path")
     b.add_argument("--postings")
+    b.add_argument("--quarantine")
+    w = sub.add_parser("build-words")
+    w.add_argument("articles")
+    w.add_argument("output_path")
+    w.add_argument("--postings")
     bs = sub.add_parser("build-stats")
     bs.add_argument("input_path")
     bs.add_argument("output_path")
@@ -46,6 +51,7 @@ def main(argv=None) -> None:
     m.add_argument("output_path")
     s = sub.add_parser("search")
     s.add_argument("index")
+    s.add_argument("--stored", action="store_true", help="the index is a postings table that a build has stored")
     g = s.add_mutually_exclusive_group(required=True)
     g.add_argument("--search")
     g.add_argument("--and", dest="and_terms", nargs="+")
@@ -63,15 +69,21 @@ def main(argv=None) -> None:
     from tessera.operators import commands, search, stats
     from tessera.plans import jobs
     from tessera.sources.index_text import read_saved_index
+    from tessera.sources.postings_store import postings_for_terms, read_postings
 
     if args.job == "build":
-        print(json.dumps(jobs.build_object_index_job(spark, args.input_path, args.output_path, args.postings), default=str))
+        print(json.dumps(jobs.build_object_index_job(spark, args.input_path, args.output_path, args.postings, quarantine_path=args.quarantine), default=str))
+    elif args.job == "build-words":
+        print(json.dumps(jobs.build_word_index_job(spark, args.articles, args.output_path, args.postings)))
     elif args.job == "build-stats":
         print(json.dumps(jobs.build_object_index_with_stats_job(spark, args.input_path, args.output_path, args.confidence)))
     elif args.job == "merge":
         print(json.dumps(jobs.merge_saved_index_job(spark, args.saved_index, args.input_path, args.output_path)))
     elif args.job == "search":
-        postings = read_saved_index(spark, args.index)
+        postings = read_postings(spark, args.index) if args.stored else read_saved_index(spark, args.index)
+        terms = [args.search] if args.search else args.and_terms or args.or_terms or [t for x in args.not_terms or () for t in _terms(x)]
+        if args.stored and terms and not (args.not_terms and args.not_terms[0] == "-"):
+            postings = postings_for_terms(spark, args.index, terms)
         if args.stats:
             print_rows(stats.saved_index_stats(postings))
             print_rows(stats.document_frequency(postings))

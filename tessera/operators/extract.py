@@ -78,3 +78,13 @@ def quarantine_bad_lines(
 def keep_confident(detections: DataFrame, min_confidence: float = 0.0) -> DataFrame:
     """Detections whose confidence is not NULL, not NaN and ``>= min_confidence``."""
     return detections.where(R.passes_threshold(F.col("confidence"), min_confidence))
+
+
+def last_deliveries(lines: DataFrame) -> DataFrame:
+    """Each line of a file (``source_file, line_no``) once, as it was delivered last.
+
+    Among deliveries at the same time the greatest line by code point stays. Bad lines count like
+    all others, and so may replace an earlier good one.
+    """
+    latest = lines.groupBy("source_file", "line_no").agg(F.max(F.struct("arrived_at", "line")).alias("_v"))
+    return latest.select("source_file", "line_no", "_v.arrived_at", "_v.line")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.records import as_float32, passes_threshold
-from tessera.operators.extract import extract_detections
+from tessera.operators.extract import extract_detections, record_document_ids
 from tessera.operators.index import build_postings
 from tessera.sources.bucket_store import BucketStore, StoredTable
 
@@ -26,6 +26,7 @@ TABLES = {
     "postings": StoredTable("object_type string, document_id string", "document_id"),
     "type_docs": StoredTable("object_type string, document_id string", "document_id"),
     "type_stats": StoredTable("object_type string, n_documents bigint, total_instances bigint, conf_sum double", "object_type"),
+    "mentions": StoredTable("document_id string, last_at timestamp_ntz", "document_id"),
     "deliveries": StoredTable("source_file string, arrived_at timestamp_ntz", "source_file"),
 }
 
@@ -99,3 +100,23 @@ def read_type_stats(store: BucketStore) -> DataFrame:
     """The per-type statistics: ``object_type, n_documents, total_instances, avg_confidence``."""
     mean = (F.col("conf_sum") / F.col("total_instances")).alias("avg_confidence")
     return store.read("type_stats").select("object_type", "n_documents", "total_instances", mean)
+
+
+def store_with_mentions(store: BucketStore, lines: DataFrame) -> None:
+    """Fill a new store with the postings of ``lines`` and the last arrival of a record of each document."""
+    mentions = record_document_ids(lines, keep=("arrived_at",)).groupBy("document_id").agg(F.max("arrived_at").alias("last_at"))
+    store.commit("build", added={"postings": build_postings(extract_detections(lines, keep=())), "mentions": mentions})
+
+
+def expire_documents(store: BucketStore, cutoff: str) -> int:
+    """Remove every document that no record since ``cutoff`` belongs to, and say how many there were.
+
+    Only the buckets of these documents are written anew. Without such documents nothing is written.
+    """
+    expired = store.read("mentions").where(F.col("last_at") < F.lit(cutoff).cast("timestamp_ntz")).select("document_id").checkpoint()
+    count = expired.count()
+    if count:
+        buckets = store.touched("mentions", expired)
+        kept = {t: (store.read(t, buckets).join(expired, "document_id", "left_anti"), buckets) for t in ("postings", "mentions")}
+        store.commit(f"expire-{uuid.uuid4().hex}", replaced=kept)
+    return count

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.records import as_float32, detections, document_id, passes_threshold
 from tessera.operators.export import unexportable_postings
-from tessera.operators.extract import parse_lines
+from tessera.operators.extract import parse_lines, quarantine_bad_lines
 from tessera.operators.index import build_index, index_with_stats, merge_postings
 from tessera.operators.incremental import checkpoint_root
+from tessera.operators.words import word_postings
 from tessera.sources.index_text import read_saved_index, write_index_stats_csv, write_index_tsv
 from tessera.sources.postings_store import write_postings
 from tessera.sources.tables import scan_records
@@ -59,17 +60,21 @@ def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def build_object_index_job(
-    spark: SparkSession, input_path: str, output_path: str, postings_path: str | None = None, top_n: int = 20
+    spark: SparkSession, input_path: str, output_path: str, postings_path: str | None = None, top_n: int = 20, quarantine_path: str | None = None
 ) -> dict:
     """Plain build: JSON Lines under ``input_path`` → ``object_type<TAB>ids`` lines at ``output_path``.
 
     Returns the build report: lines loaded and parsed, distinct types, detections, distinct
     documents, the ``top_n`` types by detections, the index preview, and the postings the
     text file cannot carry back. With ``postings_path`` the bucketed postings table is also
-    written for later searches.
+    written for later searches. With ``quarantine_path`` every line that is not a record is set
+    aside there, with its file and the reason.
     """
     work = _work_dir(spark, "build")
     counts = _materialize(spark, pair_counts(scan_records(spark, input_path)), f"{work}/pair_counts")
+    if quarantine_path:
+        lines = scan_records(spark, input_path).select("line", F.col("_metadata.file_path").alias("source_file"))
+        quarantine_bad_lines(lines, keep=("source_file",)).write.mode("overwrite").parquet(quarantine_path)
     postings = counts.where(F.col("object_type").isNotNull()).select("object_type", "document_id")
     index = build_index(postings)
     write_index_tsv(index, output_path)
@@ -130,3 +135,16 @@ def merge_saved_index_job(spark: SparkSession, saved_index_path: str, input_path
     merged = _materialize(spark, merge_postings(read_saved_index(spark, saved_index_path), built), f"{work}/postings")
     write_index_tsv(build_index(merged), output_path)
     return {"unexportable_postings": unexportable_postings(merged).count(), "work_dir": work}
+
+
+def build_word_index_job(spark: SparkSession, articles_path: str, output_path: str, postings_path: str | None = None) -> dict:
+    """Word index of a Parquet table of texts (``doc_id, text``): ``word<TAB>ids`` lines at ``output_path``.
+
+    With ``postings_path`` the word postings are also written by bucket of the word.
+    """
+    work = _work_dir(spark, "words")
+    postings = _materialize(spark, word_postings(spark.read.parquet(articles_path)), f"{work}/postings")
+    write_index_tsv(build_index(postings, "word", "doc_id"), output_path, term_col="word")
+    if postings_path:
+        write_postings(postings, postings_path, "word", "doc_id")
+    return {"word_postings": postings.count(), "work_dir": work}

@@ -11,6 +11,7 @@ import pytest
 
 from tessera.operators import extract, incremental, index
 from tessera.operators.word_store import refresh_word_index, search_stored_words, word_store
+from tessera.operators.words import phrase_matches
 from tessera.plans.incremental_queries import refresh_word_index as refresh_query
 from tessera.sources.bucket_store import MOST_FOLDERS, BucketStore, StoredTable
 
@@ -118,3 +119,44 @@ def test_buckets_stay_in_few_folders_and_keep_their_number(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     with pytest.raises(ValueError):
         store.commit("a/b")
+
+
+def test_expired_documents_go_as_a_whole(spark, data_root, scratch):
+    lines = spark.read.parquet(f"{data_root}/odd/detection_lines.parquet")
+    store = incremental.detection_store(spark, scratch)
+    incremental.store_with_mentions(store, lines)
+    built = {tuple(r) for r in index.build_postings(extract.extract_detections(lines)).collect()}
+    assert {tuple(r) for r in store.read("postings").collect()} == built
+    last = {}
+    for at, doc in extract.record_document_ids(lines, keep=("arrived_at",)).collect():
+        last[doc] = max(at, last.get(doc, at))
+    cutoff = datetime.datetime(2026, 3, 16)
+    old = {doc for doc, at in last.items() if at < cutoff}
+    assert incremental.expire_documents(store, str(cutoff)) == len(old) > 0
+    before = files(scratch)
+    assert incremental.expire_documents(store, str(cutoff)) == 0 and files(scratch) == before
+    assert {tuple(r) for r in store.read("postings").collect()} == {(t, d) for t, d in built if d not in old} != built
+
+
+def test_last_delivery_of_each_line_stays(spark):
+    # Made-up lines.
+    rows = [("a", 1, day(1), "x"), ("a", 1, day(2), ""), ("a", 2, day(1), "x"), ("a", 2, day(1), "y"), ("A", 1, day(1), "x"), ("A", 1, day(1), "x")]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, arrived_at timestamp_ntz, line string")
+    once = extract.last_deliveries(df)
+    assert {tuple(r) for r in once.collect()} == {rows[1], rows[3], rows[4]} and once.count() == 3
+    assert sorted(extract.last_deliveries(once).collect()) == sorted(once.collect())
+
+
+def test_phrases_equal_brute_force(spark):
+    draw = random.Random(3)
+    text = lambda n: draw.choice([" ", "-", ". "]).join(draw.choice("abC") for _ in range(draw.randrange(n)))
+    texts, queries = {k: text(12) for k in range(60)} | {100: None}, {k: text(4) for k in range(30)} | {100: None, 101: "!"}
+    expected = set()
+    for q, phrase in queries.items():
+        for d, body in texts.items():
+            p, w = (re.findall(r"\w+", (x or "").lower()) for x in (phrase, body))
+            at = [k + 1 for k in range(len(w) - len(p) + 1) if w[k : k + len(p)] == p] if p else []
+            if at:
+                expected.add((q, d, len(at), at[0]))
+    found = phrase_matches(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(queries.items()), "query_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
