@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tessera.operators import export, extract, index, search, stats
 from tessera.sources import postings_store
 
+# The parse of every line. Others in the plan read lines again that don't fit the schema of a record.
+PARSE = "from_json(StructField(w,MapType(StringType,StructType("
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 
@@ -28,8 +30,7 @@ def lines_df(spark):
 def test_single_parse_and_no_python(spark):
     dets = extract.extract_detections(lines_df(spark))
     plan = executed_plan(index.build_postings(dets))
-    # Other parses in the plan are for lines that don't fit the schema of a record.
-    assert plan.count("from_json(StructField(w,MapType(StringType,StructType(") == 1
+    assert plan.count(PARSE) == 1
     assert not any(node in plan for node in PYTHON_NODES)
     batch = search.search_batch(
         index.build_postings(dets),
@@ -73,8 +74,7 @@ def test_batch_search_starts_no_job_and_reads_postings_once(spark, scratch):
     assert jobs_started(spark) == before
     assert {tuple(r) for r in batch.collect()} == {(2, "a"), (3, "b"), (4, "a")}
     plan = final_plan(batch)
-    # Other parses in the plan are for lines that don't fit the schema of a record.
-    assert plan.count("from_json(StructField(w,MapType(StringType,StructType(") == 1
+    assert plan.count(PARSE) == 1
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
@@ -88,7 +88,7 @@ def test_queries_that_use_postings_twice_parse_once(spark, scratch):
         export.unexportable_postings(postings),
         stats.documents_without_detections(lines),
     ):
-        assert final_plan(df).count("from_json(") == 1
+        assert final_plan(df).count(PARSE) == 1
 
 
 def test_a_hot_type_fills_several_files(spark, scratch):
