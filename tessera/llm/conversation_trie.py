@@ -155,7 +155,7 @@ def digests_of_pieces(pieces: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, digest = None, None
-        row = lambda: pa.RecordBatch.from_pydict({"skeleton": pa.array([node], pa.int32()), "ends": [digest.hexdigest()]})
+        row = lambda: pa.RecordBatch.from_pydict({"skeleton": pa.array([node], pa.int32()), "ends": [digest.hexdigest()]})
         for batch in batches:
             for number, ids in zip(batch.column("skeleton").to_pylist(), batch.column("ids").to_pylist(), strict=True):
                 if number == node:

@@ -55,7 +55,7 @@ def statistics(texts: pa.Array) -> dict[str, object]:
     repeats = np.append(False, (words.hash[1:] == words.hash[:-1]) & (of[1:] == of[:-1]))[: len(of)]
     vowels = np.append(0, np.cumsum(_VOWEL[data]))
     silent = vowels[words.end] == vowels[words.start]
-    per_text = lambda x: np.bincount(of, x, len(texts)) / count
+    per_text = lambda x: np.bincount(of, x, len(texts)) / count
     table = np.column_stack([
         shares, np.log1p(size), np.log1p(words.counts), per_text(words.end - words.start),
         np.bincount(owner[new], minlength=len(texts)) / count, most / count, per_text(repeats), per_text(silent),

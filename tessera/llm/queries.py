@@ -83,7 +83,7 @@ def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that repeat an earlier one."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text", F.col("text").alias("before"))
-    lines = lambda c: F.when(F.length(c) > 0, F.length(c) - F.length(F.translate(c, "\n", "")) + 1).otherwise(0)
+    lines = lambda c: F.when(F.length(c) > 0, F.length(c) - F.length(F.translate(c, "\n", "")) + 1).otherwise(0)
     return line_runs.without_repeated_runs(docs).select(
         "doc_id", "text", lines("before").alias("n_lines"), (F.length("before") - F.length("text")).alias("n_chars_deleted")
     )

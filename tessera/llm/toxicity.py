@@ -89,7 +89,7 @@ def features(texts: pa.Array) -> np.ndarray:
     # Places are the same in both: signs and the letters that they stand for are one byte each.
     words, literal = split(spelled_out(texts), ALPHANUMERIC), split(texts, ALPHANUMERIC)
     total = np.maximum(words.counts, 1)
-    per_text = lambda x, of: np.bincount(of, x, count)
+    per_text = lambda x, of: np.bincount(of, x, count)
 
     def rate(marked: np.ndarray) -> np.ndarray:
         """Share of the bytes of each text that are marked."""
@@ -165,7 +165,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """
     known = labels.where("toxic in (0, 1)").select(F.col(f"`{id_column}`"), F.col("toxic").cast("double").alias("toxic"))
     known = known.orderBy(F.xxhash64(id_column), "toxic").limit(TRAINING_DOCUMENTS)
-    table = lambda texts: {"features": pa.FixedSizeListArray.from_arrays(pa.array(features(texts).ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))}
+    table = lambda texts: {"features": pa.FixedSizeListArray.from_arrays(pa.array(features(texts).ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))}
     chosen = docs.join(F.broadcast(known.select(id_column)), id_column, "left_semi")
     rows = map_texts(chosen, table, "features array<double>", id_column, text_column).join(known, id_column)
     rows = rows.orderBy(F.xxhash64(id_column), "toxic", "features").toPandas()

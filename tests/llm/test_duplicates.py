@@ -117,7 +117,7 @@ def test_repeated_passages_equal_brute_force(spark, least):
 
 
 def copied_words(text, items, window):
-    split = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t))
+    split = lambda t: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(t))
     words, hit, names = split(text), set(), set()
     for name, item in items:
         item = split(item)
@@ -133,7 +133,7 @@ def copied_words(text, items, window):
 @pytest.mark.parametrize(("window", "block"), [(1, 1 << 20), (3, 1 << 20), (3, 40)])
 def test_benchmark_passages_equal_brute_force(spark, window, block):
     draw = random.Random(window)
-    text = lambda n: " ".join(draw.choice(["a", "b", "C", "é", "1x", "-"]) for _ in range(draw.randrange(n)))
+    text = lambda n: " ".join(draw.choice(["a", "b", "C", "é", "1x", "-"]) for _ in range(draw.randrange(n)))
     texts = {k: text(40) for k in range(60)} | {500: None, 501: ""}
     items = [(f"i{k}", text(9)) for k in range(8)] + [("none", None), ("blank", "--")]
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in texts.items()], SCHEMA)

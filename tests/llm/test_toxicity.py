@@ -25,7 +25,7 @@ def test_odd_rows_and_labels(spark):
     # Made-up insults.
     rows = [(1, None, "x"), (2, "", "x"), (None, "you fool", "x"), (4, "you fool", "x"), (4, "you fool", "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
-    labels = lambda *x: spark.createDataFrame(x, "doc_id long, toxic int")
+    labels = lambda *x: spark.createDataFrame(x, "doc_id long, toxic int")
     assert [r.score for r in score_toxicity(docs, labels((9, 1), (1, None))).collect()] == [0.5] * 5
     scores = [r.score for r in score_toxicity(docs, labels((4, 1), (1, 0), (2, 1), (2, 0))).collect()]
     assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
@@ -48,7 +48,7 @@ def test_isotonic_fit_is_the_best_rising_one():
         scores = np.array([draw.randrange(5) for _ in range(7)]) / 4
         labels = np.array([draw.randrange(2) for _ in range(7)], float)
         values = np.unique(scores)
-        loss = lambda shares: sum((shares[np.searchsorted(values, s)] - y) ** 2 for s, y in zip(scores, labels, strict=True))  # noqa: E731, B023
+        loss = lambda shares: sum((shares[np.searchsorted(values, s)] - y) ** 2 for s, y in zip(scores, labels, strict=True))
         steps = {a / b for b in range(1, 8) for a in range(b + 1)}
         best = min(loss(x) for x in itertools.combinations_with_replacement(sorted(steps), len(values)))
         fit = Isotonic.fitted(scores, labels)
@@ -61,5 +61,5 @@ def test_isotonic_fit_is_the_best_rising_one():
 
 def closest(fit, scores, labels, values):
     """The best rising shares by the formula of largest means of earlier and smallest of later scores."""
-    mean = lambda a, b: labels[(scores >= values[a]) & (scores <= values[b])].mean()
+    mean = lambda a, b: labels[(scores >= values[a]) & (scores <= values[b])].mean()
     return [max(min(mean(a, b) for b in range(k, len(values))) for a in range(k + 1)) for k in range(len(values))]
