@@ -98,7 +98,7 @@ def _object(value: Column) -> Column:
 
 def _record_by_last_keys(text: Column) -> Column:
     """A record read key by key: only the last value of a repeated key has to be of the right kind."""
-    read = lambda value, schema="map<string, string>": F.from_json(value, schema, STRICT_JSON_OPTIONS)
+    read = lambda value, schema="map<string, string>": F.from_json(value, schema, STRICT_JSON_OPTIONS)
 
     def from_fields(fields: Column) -> Column:
         meta, types = fields[f"{MARK}meta"], fields[f"{MARK}types"]

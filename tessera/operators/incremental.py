@@ -80,7 +80,7 @@ def add_type_stats(store: BucketStore, detections: DataFrame, name: str, min_con
     more = pairs.groupBy("object_type").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).join(more, "object_type", "left")
     buckets = store.touched("type_stats", pairs)
     stats = store.read("type_stats", buckets).join(more, "object_type", "full_outer")
-    total = lambda old, new: (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(old)
+    total = lambda old, new: (F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).alias(old)
     stats = stats.select("object_type", total("n_documents", "d"), total("total_instances", "n"), total("conf_sum", "s"))
     added = {"type_docs": new_docs} | ({} if deliveries is None else {"deliveries": deliveries})
     store.commit(name, added, replaced={"type_stats": (stats, buckets)})

@@ -37,7 +37,7 @@ def current_words(rows):
 
 def test_refreshed_words_equal_those_of_current_texts(spark, scratch):
     draw = random.Random(1)
-    text = lambda: draw.choice([None, "", " ".join(draw.choice(["A", "b", "c", "d1", "é"]) for _ in range(4))])
+    text = lambda: draw.choice([None, "", " ".join(draw.choice(["A", "b", "c", "d1", "é"]) for _ in range(4))])
     store, seen = word_store(spark, scratch), []
     for _ in range(5):
         rows = [(draw.randrange(12), day(draw.randrange(6)), text()) for _ in range(10)]
@@ -63,7 +63,7 @@ def test_refresh_query(spark, data_root):
     latest = {}
     for doc, at, text in rows:
         latest[doc] = max(latest.get(doc, (at, False, "")), (at, text is not None, text or ""))
-    words = lambda text: {w for w in re.split(r"[\W_]+", text.lower()) if w}
+    words = lambda text: {w for w in re.split(r"[\W_]+", text.lower()) if w}
     found = {}
     for word, doc in refresh_query(spark, f"{data_root}/odd").collect():
         found.setdefault(doc, set()).add(word)
@@ -149,7 +149,7 @@ def test_last_delivery_of_each_line_stays(spark):
 
 def test_phrases_equal_brute_force(spark):
     draw = random.Random(3)
-    text = lambda n: draw.choice([" ", "-", ". "]).join(draw.choice("abC") for _ in range(draw.randrange(n)))
+    text = lambda n: draw.choice([" ", "-", ". "]).join(draw.choice("abC") for _ in range(draw.randrange(n)))
     texts, queries = {k: text(12) for k in range(60)} | {100: None}, {k: text(4) for k in range(30)} | {100: None, 101: "!"}
     expected = set()
     for q, phrase in queries.items():
