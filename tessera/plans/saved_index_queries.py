@@ -130,6 +130,11 @@ def search_hit_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.summarize_hits(hits, commands.search_queries(cmds), id_col="command_id")
 
 
+def ranked_object_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per typed search, the ten documents that show the searched types with the highest confidence."""
+    return commands.rank_hits(_detections(spark, tables_dir), _commands(spark, tables_dir))
+
+
 def confident_search_batch(spark: SparkSession, tables_dir: str, min_confidence: float = 0.5) -> DataFrame:
     """Every typed search answered against the postings of confident detections only."""
     confident = index.confident_postings(_detections(spark, tables_dir), min_confidence)
