@@ -5,9 +5,9 @@ the last few bytes. These situations are the states. Reading a byte changes the
 by an amount that belongs to the transition, so counting tokens is adding up transitions. States
 and transitions are compiled when a text first needs them, and kept by the worker.
 
-All new words run at once, one byte per step. Words are cut into chunks; what a chunk does to its
-starting state is composed with the chunks before it, and a chunk runs again if its start was
-guessed wrong.
+All new words run at once, one byte per step. Long words are cut into chunks. Each chunk becomes a
+map from the states that it may start from to its end state and number of tokens. A parallel scan
+composes the maps of all chunks of a word, twice as many with each step.
 """
 
 from __future__ import annotations
@@ -141,6 +141,60 @@ class CountingTransducer:
             count[live] += more
         return state, count
 
+    def _chunk_maps(self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What each chunk makes of every state that it may start from.
+
+        Chunk ``after[i]`` follows chunk ``before[i]`` somewhere; ``before`` is sorted. Returns the
+        chunk, its start state, its end state and its tokens, sorted by chunk and start state. All
+        chunks start from state 0, and from the end states of the chunks that they follow.
+        """
+        known, found = PairTable(missing=UNKNOWN), []
+        chunk, state = np.arange(len(start)), np.zeros(len(start), np.int64)
+        while len(chunk):
+            end, count = self._run(state, symbols, start[chunk], length[chunk])
+            known.add(chunk, state, end, count)
+            found.append((chunk, state, end, count))
+            first, stop = (np.searchsorted(before, chunk, side) for side in ("left", "right"))
+            pairs = np.unique(after[ranges(first, stop - first)] << 32 | np.repeat(end, stop - first))
+            chunk, state = pairs >> 32, pairs & 0xFFFFFFFF
+            new = known.find(chunk, state)[1] == UNKNOWN
+            chunk, state = chunk[new], state[new]
+        columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+        order = np.lexsort((columns[1], columns[0]))
+        return tuple(x[order] for x in columns)
+
+    def _count_long(self, symbols: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Number of tokens of words of more than one chunk, whose symbols follow each other."""
+        chunks = -(-size // CHUNK)
+        last = np.cumsum(chunks) - 1
+        length = np.full(last[-1] + 1, CHUNK)
+        length[last] = size - (chunks - 1) * CHUNK
+        start = np.cumsum(length) - length
+        # Equal chunks have the same map, so text that repeats itself is run once.
+        rows = np.full((len(length), CHUNK), -1, np.int16)
+        rows[np.arange(CHUNK) < length[:, None]] = symbols
+        _, sample, content = np.unique(rows.view(f"V{rows.itemsize * CHUNK}").ravel(), return_index=True, return_inverse=True)
+        goes_on = np.ones(len(length), bool)
+        goes_on[last] = False
+        place = np.flatnonzero(goes_on)
+        before, after = np.divmod(np.unique(content[place] * len(sample) + content[place + 1]), len(sample))
+        chunk, state, end, count = self._chunk_maps(symbols, start[sample], length[sample], before, after)
+
+        # Every chunk of every word gets a place for each entry of its map, which leads to a place of the next chunk.
+        first = np.searchsorted(chunk, np.arange(len(sample) + 1))
+        entries = np.diff(first)[content]
+        offset = np.cumsum(entries) - entries
+        entry, at = ranges(first[content], entries), np.repeat(np.arange(len(content)), entries)
+        leads, total = np.full(len(entry) + 1, len(entry)), np.append(count[entry], 0)
+        on = np.flatnonzero(goes_on[at])
+        follower = content[at[on] + 1]
+        leads[on] = offset[at[on] + 1] + np.searchsorted(chunk << 32 | state, follower << 32 | end[entry[on]]) - first[follower]
+        # Parallel scan: after k steps each place has the composed maps of 2 ** k chunks from it on.
+        for _ in range(int(chunks.max() - 1).bit_length()):
+            total += total[leads]
+            leads = leads[leads]
+        return total[offset[last - chunks + 1]]
+
     def count_words(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each word; none may be empty."""
         encoded = [w.encode() for w in words]
@@ -148,19 +202,12 @@ class CountingTransducer:
         symbols = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int64)
         ends = np.cumsum(size)
         symbols[ends - 1] += 256
-        chunks = -(-size // CHUNK)
-        word = np.repeat(np.arange(len(words)), chunks)
-        start = np.repeat(ends - size, chunks) + ranges(np.zeros(len(size), np.int64), chunks) * CHUNK
-        length = np.minimum(CHUNK, ends[word] - start)
-        later = np.flatnonzero(np.diff(word, prepend=-1) == 0)
-        # Guess what state the chunk before leaves from its bytes alone, then mend wrong guesses.
-        state = np.zeros(len(start), np.int64)
-        state[later] = self._run(state[later], symbols, start[later] - CHUNK, np.full(len(later), CHUNK))[0]
-        after, count = self._run(state, symbols, start, length)
-        while len(wrong := later[state[later] != after[later - 1]]):
-            state[wrong] = after[wrong - 1]
-            after[wrong], count[wrong] = self._run(state[wrong], symbols, start[wrong], length[wrong])
-        return np.bincount(word, count, len(words)).astype(np.int64)
+        counts, long = np.zeros(len(words), np.int64), size > CHUNK
+        short = np.flatnonzero(~long)
+        counts[short] = self._run(np.zeros(len(short), np.int64), symbols, (ends - size)[short], size[short])[1]
+        if long.any():
+            counts[long] = self._count_long(symbols[np.repeat(long, size)], size[long])
+        return counts
 
     def _split(self, text: str) -> list[list[str]]:
         """Words of a text without special tokens, in stretches that end at white space."""

@@ -59,6 +59,18 @@ def test_token_counts_equal_the_librarys(texts):
     assert counter.count(texts) == [len(x.ids) for x in expected]
 
 
+def test_token_counts_of_words_of_many_chunks():
+    draw = random.Random(2)
+    letters = lambda choice, n: "".join(draw.choice(choice) for _ in range(n))
+    periodic = [(letters("abcdethn", n) * 3000)[: 2000 + n] for n in range(1, 90)]
+    words = ["s" * 7000 + "h" * 7000, "mm" * 4000 + "z", letters("esntharioe", 30_000), letters("a" * 200 + "b", 30_000), *periodic]
+    words += ["e" * n for n in (63, 64, 65, 127, 128, 129)]
+    with open(WORDS, encoding="utf-8") as file:
+        counter = CountingTransducer(file.read())
+    expected = Tokenizer.from_file(WORDS).encode_batch(words, add_special_tokens=False)
+    assert counter.count_words(words).tolist() == [len(x.ids) for x in expected]
+
+
 def test_null_texts_repeated_rows_and_clashing_columns(spark):
     rows = [(1, None, "x"), (2, "", "y"), (2, "", "y"), (3, "the cat", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string")
