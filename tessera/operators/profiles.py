@@ -13,7 +13,7 @@ TABLES = {
     "profiles": StoredTable(
         "document_id string, type_counts map<string, bigint>, first_arrived_at timestamp_ntz, last_arrived_at timestamp_ntz",
         "document_id",
-        ordered=True,
+        order="document_id",
     )
 }
 

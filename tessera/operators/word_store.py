@@ -19,7 +19,7 @@ from tessera.sources.bucket_store import BucketStore, StoredTable
 
 TABLES = {
     "articles": StoredTable("doc_id bigint, fetched_at timestamp_ntz, text string", "doc_id"),
-    "postings": StoredTable("word string, doc_id bigint", "word", ordered=True),
+    "postings": StoredTable("word string, doc_id bigint", "word", order="word"),
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import commands, index, search, stats
+from tessera.operators.document_store import document_store, search_all_stored, write_by_document
 from tessera.plans.detection_queries import _detections, _postings
 from tessera.plans.incremental_queries import new_store
 from tessera.sources.index_text import ignored_lines
@@ -130,6 +131,13 @@ def search_hit_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search.summarize_hits(hits, commands.search_queries(cmds), id_col="command_id")
 
 
+def stored_rare_type_search(spark: SparkSession, tables_dir: str, terms=("person", "forklift", "car")) -> DataFrame:
+    """Documents with a person, a forklift and a car, from postings stored by document."""
+    store = document_store(spark, new_store(spark, "by-document"))
+    write_by_document(store, _postings(spark, tables_dir))
+    return search_all_stored(store, terms)
+
+
 def ranked_object_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed search, the ten documents that show the searched types with the highest confidence."""
     return commands.rank_hits(_detections(spark, tables_dir), _commands(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Profiles, reach and ranked searches against plain-Python versions, on whole test tables."""
+"""Profiles, reach, ranked searches and postings by document against plain-Python versions, on whole test tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 import brute_force as B
 import expected as X
 from tessera.operators import profiles, reach
+from tessera.operators.document_store import document_store, search_all_stored, write_by_document
 from tessera.plans import incremental_queries as iq
 from tessera.plans import saved_index_queries as sq
 
@@ -89,3 +90,21 @@ def test_ranked_object_search(spark, tables):
     found = sq.ranked_object_search(spark, tables).collect()
     assert {(r.command_id, r.rank): (r.document_id, round(r.score, 9), r.n_detections) for r in found} == expected
     assert len(found) == len(expected) > 0
+
+
+def test_stored_rare_type_search(spark, tables):
+    index = X.index_of(X.Detections(tables).postings())
+    found = [r.document_id for r in sq.stored_rare_type_search(spark, tables).collect()]
+    assert sorted(found) == sorted(index["person"] & index["forklift"] & index["car"])
+
+
+def test_common_types_are_read_only_where_a_rare_one_is(spark, scratch):
+    # Made-up postings: all documents have a car, two of them a crane as well.
+    rows = [("car", f"d{n}") for n in range(300)] + [("crane", "d7"), ("crane", "d8"), ("bus", "d9")]
+    store = document_store(spark, scratch)
+    write_by_document(store, spark.createDataFrame(rows, "object_type string, document_id string"))
+    both = search_all_stored(store, ["car", "crane", "car"])
+    assert {r.document_id for r in both.collect()} == {"d7", "d8"}
+    assert len(both.inputFiles()) <= 2 < len(store.read("postings").inputFiles())
+    assert search_all_stored(store, ["car"]).count() == 300
+    assert [search_all_stored(store, x).count() for x in ([], ["car", "gone"], ["bus", "crane"])] == [0, 0, 0]
