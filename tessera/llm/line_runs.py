@@ -1,33 +1,38 @@
 """Line dedup: delete the later copies of passages that repeat word for word across documents.
 
-A document is a sequence of line ids. Prefix doubling names every run of 1, 2, 4, ... lines from
-the names of its two halves, so any run has the name of its first and last power-of-two parts.
-Suffixes whose first lines have the same name stand together in the suffix array of all
-documents: they are one of its intervals of common prefixes. Spark gathers these intervals by
-name and finds the first member of each; what the other members repeat is deleted.
+A document is a sequence of line ids, and each line begins a suffix of it. The suffixes of all
+documents are sorted by prefix doubling: their ranks by the first 1, 2, 4, ... lines come from
+sorting the pairs of ranks of both halves. Suffixes with the same rank are an interval of the
+suffix array with a common prefix. A suffix that shares its prefix with no other can't begin a
+repeated run, so only the others go on to the next doubling.
+
+A run of any length has the ranks of its first and last power-of-two parts. Where these agree, the
+runs do, and all but the first copy are deleted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import map_texts
+from tessera.llm.storage import checkpointed
 from tessera.llm.words import NOT_SPACE, SpanHashes, buffers, mixed
 
 #: Words that consecutive lines must have together to count as a passage.
 PASSAGE_WORDS = 50
-_BASE = 0xD6E8FEB86659FD93
 
 
-def line_runs(texts: pa.Array, least_words: int) -> dict[str, object]:
-    """Number of lines of each text, and its shortest runs of lines with ``least_words`` words.
+def line_ids(texts: pa.Array, least_words: int) -> dict[str, object]:
+    """The lines of each text: an id, and the ``lengths`` in lines of the shortest runs with ``least_words`` words that begin there.
 
     There is a run from every line on and one up to every line, unless the text has too few
-    words there. The lines of a longer run are those of the shortest runs inside it. A run has
-    its name, its number of bytes, its first line and the line after its last.
+    words there. The lines of a longer run are those of the shortest runs inside it. Texts without
+    runs have no lines here.
     """
     data, offsets = buffers(texts)
     breaks = np.flatnonzero(data == 10) + 1
@@ -56,22 +61,46 @@ def line_runs(texts: pa.Array, least_words: int) -> dict[str, object]:
     pairs = np.unique(a * (len(starts) + 1) + b)
     a, b = pairs // (len(starts) + 1), pairs % (len(starts) + 1)
 
-    named = np.zeros(len(a), np.uint64)
-    length, level = b - a, 1
-    while len(a):
-        here = (length >= level) & (length < 2 * level)
-        named[here] = mixed(name[a[here]] * np.uint64(3) + name[b[here] - level] + length[here].astype(np.uint64))
-        if level * 2 > length.max():
-            break
-        name = np.append(mixed(name[:-level] * np.uint64(_BASE) + name[level:]), np.zeros(level, np.uint64))
-        level *= 2
-    text = np.searchsorted(first, a, "right") - 1
-    runs = pa.StructArray.from_arrays(
-        [pa.array(named.view(np.int64)), pa.array(ends[b - 1] - starts[a]), pa.array(a - first[text]), pa.array(b - first[text])],
-        ["name", "bytes", "start", "end"],
-    )
-    offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-    return {"n_lines": lines, "runs": pa.ListArray.from_arrays(pa.array(offsets), runs)}
+    has_runs = np.diff(np.searchsorted(a, first)) > 0
+    kept = np.repeat(has_runs, lines)
+    runs = np.bincount(a, minlength=len(starts))[kept]
+    lengths = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(runs)).astype(np.int32)), pa.array((b - a).astype(np.int32)))
+    found = pa.StructArray.from_arrays([pa.array(name[kept].view(np.int64)), lengths], ["line", "lengths"])
+    return {"lines": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lines * has_runs)).astype(np.int32)), found)}
+
+
+def _ranked(suffixes: DataFrame, *order: str) -> DataFrame:
+    """``id, at, lengths`` and the rank by ``order`` of all suffixes that share it with others.
+
+    Only distinct values are sorted, so a line or passage that very many suffixes begin with is one row there.
+    """
+    shared = suffixes.groupBy(*order).agg(F.count(F.lit(1)).alias("n")).where("n > 1").orderBy(*order)
+    shared = checkpointed(shared.select(*order, F.monotonically_increasing_id().alias("_rank")))
+    return checkpointed(suffixes.join(shared, [*order]).select("id", "at", "lengths", F.col("_rank").alias("rank")))
+
+
+def later_copies(lines: DataFrame) -> DataFrame:
+    """Runs that also begin at a smaller ``(id, at)``: ``id, start, end``, with the line after the last as ``end``.
+
+    ``lines`` has ``id``, the line's number ``at``, its ``line`` id and the ``lengths`` of the runs to look for.
+    """
+    suffixes, size, found = _ranked(lines, "line"), 1, []
+    place = F.struct("id", "at")
+    while True:
+        # Runs shorter than two parts: the first and the last part overlap and cover them.
+        due = suffixes.select("id", "at", "rank", F.explode(F.filter("lengths", lambda n: n < 2 * size)).alias("length"))
+        last = suffixes.select("id", F.col("at").alias("_last"), F.col("rank").alias("last_rank"))
+        runs = due.withColumn("_last", F.col("at") + F.col("length") - size).join(last, ["id", "_last"])
+        name = ["rank", "last_rank", "length"]
+        firsts = runs.groupBy(*name).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+        later = runs.join(firsts, name).where(place > F.col("first"))
+        found.append(later.select("id", F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end")))
+        longer = suffixes.withColumn("lengths", F.filter("lengths", lambda n: n >= 2 * size))
+        if longer.where(F.size("lengths") > 0).isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        after = Window.partitionBy("id").orderBy("at").rangeBetween(size, size)
+        suffixes = _ranked(longer.withColumn("next", F.first("rank").over(after)).where("next is not null"), "rank", "next")
+        size *= 2
 
 
 def repeated_runs(docs: DataFrame, least_words: int = PASSAGE_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,13 +109,12 @@ def repeated_runs(docs: DataFrame, least_words: int = PASSAGE_WORDS, id_column:
     Earlier means in a document with a smaller id, or further up in the same one. A passage is a
     run of whole lines with ``least_words`` words or more; lines are equal if their bytes are.
     Returns the id and ``runs`` (array of first line and exclusive end, from 0, which neither
-    overlap nor touch) for documents with such lines. Null and empty texts have none. Ids must be unique.
+    overlap nor touch) for documents with such lines. Null and empty texts have none. Ids must be unique;
+    documents without one are left out of the comparison.
     """
-    found = map_texts(docs, lambda texts: line_runs(texts, least_words), "n_lines bigint, runs array<struct<name: bigint, bytes: bigint, start: bigint, end: bigint>>", id_column, text_column)
-    found = found.select(F.col(id_column).alias("id"), F.inline("runs"))
-    place = F.struct("id", "start")
-    firsts = found.groupBy("name", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = found.join(firsts, ["name", "bytes"]).where(place > F.col("first"))
+    lines = map_texts(docs, lambda texts: line_ids(texts, least_words), "lines array<struct<line: bigint, lengths: array<int>>>", id_column, text_column)
+    lines = lines.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.posexplode("lines").alias("at", "_line"))
+    later = later_copies(checkpointed(lines.select("id", "at", "_line.*")))
     by_start = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     later = later.select("id", "start", "end", F.when(F.col("start") <= reached, 0).otherwise(1).alias("opens"))
