@@ -100,6 +100,23 @@ def test_suggested_terms(spark):
     assert as_set(commands.suggest_terms(postings, table)) == expected
 
 
+def test_suggestions_for_long_terms(spark):
+    """Types around the length from which they are compared by their thirds."""
+    types = [("abcdefghij" * 4)[:n] for n in range(30, 38)]
+    typed = [t[:5] + t[6:-1] for t in types] + ["x" + t + "y" for t in types] + [t[:20] + "-" + t[21:] for t in types]
+    postings = spark.createDataFrame([(t, "d") for t in types], "object_type string, document_id string")
+    table = spark.createDataFrame([(i, i, i, f"search {t}") for i, t in enumerate(typed)], "command_id long, session_id long, issued_at long, command string")
+    near = {(a, b): edits(a, b) for a in typed for b in types}
+    expected = {(a, b, n) for (a, b), n in near.items() if n <= 2 and n == min(near[a, c] for c in types)}
+    assert as_set(commands.suggest_terms(postings, table)) == expected
+
+
+def test_terms_that_only_begin_alike_do_not_meet(spark):
+    texts = spark.createDataFrame([("tag_0001234",), ("tag_0005678",), ("tag_0001243",)], "text string")
+    one, far, near = (set(r[0]) for r in texts.select(commands._deletion_keys(texts["text"])).collect())
+    assert one & near and not one & far
+
+
 def test_ranked_word_search(spark, tables):
     current = {}
     for doc, at, text in X.rows(tables, "articles", ["doc_id", "fetched_at", "text"]):
