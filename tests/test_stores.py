@@ -160,3 +160,12 @@ def test_phrases_equal_brute_force(spark):
                 expected.add((q, d, len(at), at[0]))
     found = phrase_matches(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), spark.createDataFrame(list(queries.items()), "query_id long, text string"))
     assert {tuple(r) for r in found.collect()} == expected and found.count() == len(expected)
+
+
+def test_long_and_repeated_phrases(spark):
+    texts = spark.createDataFrame([(1, "a b a b a b a b a b"), (2, "a b a b a. B a c"), (3, "b a b a b")], "doc_id long, text string")
+    asked = [(1, "A b a b a b"), (2, "a-b-a-b-a-b"), (2, "a-b-a-b-a-b"), (3, "b a b a b"), (4, "a b a b a b a c")]
+    found = phrase_matches(texts, spark.createDataFrame(asked, "query_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 3, 1), (1, 2, 1, 1), (2, 1, 3, 1), (2, 2, 1, 1), (3, 1, 3, 2), (3, 2, 1, 2), (3, 3, 1, 1), (4, 2, 1, 1)
+    ]
