@@ -120,3 +120,11 @@ def test_no_task_sorts_the_whole_list_of_a_hot_type(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(sizes) > 4 and max(sizes) < 10_000
+
+
+def test_rare_types_have_small_sketches(spark):
+    plan = executed_plan(stats.approx_document_frequency(extract.extract_detections(lines_df(spark))))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+    pairs = [("rare", "a"), ("rare", "a"), ("rare", ""), ("rare", None), ("none", None)]
+    found = stats.approx_document_frequency(spark.createDataFrame(pairs, "object_type string, document_id string"))
+    assert {(t, round(n)) for t, n in found.collect()} == {("rare", 2), ("none", 0)}
