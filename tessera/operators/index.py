@@ -63,8 +63,8 @@ def _per_posting_stats(detections: DataFrame, min_confidence: float) -> DataFram
     )
 
 
-def _per_type_stats(per_posting: DataFrame, group: Sequence[str] = ("object_type",)):
-    return per_posting.groupBy(*group).agg(
+def _per_type_stats(per_posting: DataFrame) -> DataFrame:
+    return per_posting.groupBy("object_type").agg(
         F.count(F.lit(1)).alias("n_documents"),
         F.sum("_n").alias("total_instances"),
         (F.sum("_s") / F.sum("_n")).alias("avg_confidence"),
@@ -104,20 +104,28 @@ DEFAULT_THRESHOLDS = (0.0, 0.25, 0.5, 0.75, 0.9)
 def threshold_sweep(detections: DataFrame, thresholds: Sequence[float] = DEFAULT_THRESHOLDS) -> DataFrame:
     """Per ``(threshold, object_type)``: documents, instances and mean confidence that survive.
 
-    Each detection is expanded to the thresholds it passes, inside the scan stage. After that
-    the same two-level aggregate as ``type_confidence_stats`` runs, once for all thresholds.
+    Per posting, one row has the counts and sums of all thresholds. Detections are never repeated for
+    the thresholds that they pass, and only the few rows per type are turned into one per threshold.
     """
-    ts = F.array(*[F.lit(float(t)) for t in thresholds])
-    c = F.col("confidence")
-    passed = F.filter(ts, lambda t: c.isNotNull() & ~F.isnan(c) & (c >= t))
-    expanded = detections.select(
-        F.explode(passed).alias("threshold"), "object_type", "document_id", "confidence"
+    c, n = F.col("confidence"), range(len(thresholds))
+    value = as_float32(c).cast("double")
+    passed = [passes_threshold(c, float(t)) for t in thresholds]
+    per_posting = detections.where(passes_threshold(c, float(min(thresholds)))).groupBy("object_type", "document_id").agg(
+        *[F.count_if(passed[i]).alias(f"_n{i}") for i in n], *[F.sum(F.when(passed[i], value)).alias(f"_s{i}") for i in n]
     )
-    per_posting = expanded.groupBy("threshold", "object_type", "document_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(as_float32(c).cast("double")).alias("_s"),
+    per_type = per_posting.groupBy("object_type").agg(
+        *[F.count_if(F.col(f"_n{i}") > 0).alias(f"_d{i}") for i in n], *[F.sum(f"_{x}{i}").alias(f"_{x}{i}") for x in "ns" for i in n]
     )
-    stats = _per_type_stats(per_posting, group=("threshold", "object_type"))
+    rows = [
+        F.struct(
+            F.lit(float(t)).alias("threshold"),
+            F.col(f"_d{i}").alias("n_documents"),
+            F.col(f"_n{i}").alias("total_instances"),
+            F.try_divide(f"_s{i}", f"_n{i}").alias("avg_confidence"),
+        )
+        for i, t in enumerate(thresholds)
+    ]
+    stats = per_type.select("object_type", F.inline(F.array(*rows))).where("n_documents > 0")
     return stats.select("threshold", "object_type", "n_documents", "total_instances", "avg_confidence")
 
 

@@ -128,3 +128,12 @@ def test_rare_types_have_small_sketches(spark):
     pairs = [("rare", "a"), ("rare", "a"), ("rare", ""), ("rare", None), ("none", None)]
     found = stats.approx_document_frequency(spark.createDataFrame(pairs, "object_type string, document_id string"))
     assert {(t, round(n)) for t, n in found.collect()} == {("rare", 2), ("none", 0)}
+
+
+def test_threshold_sweep_has_one_row_per_posting(spark):
+    rows = [("car", "a", 0.95), ("car", "a", 0.3), ("car", "b", 0.5), ("dog", "a", float("nan")), ("dog", "b", None), ("dog", "c", -1.0)]
+    sweep = index.threshold_sweep(spark.createDataFrame(rows, "object_type string, document_id string, confidence double"), (0.0, 0.5, 0.99))
+    # Rows are multiplied by thresholds after the last exchange only, which stands first in the plan.
+    plan = executed_plan(sweep)
+    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Generate") == 1
+    assert {(r.threshold, r.object_type, r.n_documents, r.total_instances) for r in sweep.collect()} == {(0.0, "car", 2, 3), (0.5, "car", 2, 2)}
