@@ -63,3 +63,15 @@ def closest(fit, scores, labels, values):
     """The best rising shares by the formula of largest means of earlier and smallest of later scores."""
     mean = lambda a, b: labels[(scores >= values[a]) & (scores <= values[b])].mean()
     return [max(min(mean(a, b) for b in range(k, len(values))) for a in range(k + 1)) for k in range(len(values))]
+
+
+def test_insults_of_no_list_are_learned_by_their_beginnings(spark):
+    # Made-up words: toxic texts have compounds of one that no list of insults knows, clean ones of its anagram.
+    draw = random.Random(4)
+    plain = ["".join(draw.choices("aeiou" + "lmnrst" * 2, k=draw.randrange(2, 9))) for _ in range(400)]
+    text = lambda toxic: " ".join(draw.choices(plain, k=40) + [("zworbel" if toxic else "zrowbel") + draw.choice(plain) for _ in range(2)])
+    rows = [(n, text(n % 5 == 0), n % 5 == 0) for n in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    labels = docs.where("doc_id < 1000").selectExpr("doc_id", "int(toxic) as toxic")
+    unseen = score_toxicity(docs, labels).join(docs, "doc_id").where("doc_id >= 1000").collect()
+    assert len(unseen) == 500 and all((r.score >= 0.5) == r.toxic for r in unseen)
