@@ -78,6 +78,22 @@ def test_batch_search_starts_no_job_and_reads_postings_once(spark, scratch):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_matches_of_a_batch_are_neither_shuffled_nor_grouped(spark):
+    queries = [
+        (1, "any", ["car", "dog", "dog"], None), (2, "any", ["dog", "car"], None), (3, "all", ["bus", "car"], None), (4, "all", ["bus", "car", "dog"], None),
+        (5, "not", ["bus", "car"], ["dog"]), (6, "not", None, ["dog"]), (7, "not", [], []), (8, "all", [], None), (9, "term", ["gone"], None),
+    ]
+    queries = spark.createDataFrame(queries, "query_id long, op string, terms array<string>, exclude array<string>")
+    postings = spark.createDataFrame([("car", "a"), ("bus", "a"), ("car", "b"), ("dog", "b"), ("cat", "c")], "object_type string, document_id string")
+    batch = search.search_batch(postings, queries)
+    # The last of the two joins stands first in the plan, and nothing but projections before it.
+    plan = executed_plan(batch)
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert len(joins) == 2 and plan.index(joins[0]) < min(plan.index("Exchange"), plan.index("Aggregate"))
+    found = sorted(tuple(r) for r in batch.collect())
+    assert found == [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "a"), (5, "a"), (6, "a"), (6, "c"), (7, "a"), (7, "b"), (7, "c")]
+
+
 def test_queries_that_use_postings_twice_parse_once(spark, scratch):
     lines_df(spark).write.parquet(os.path.join(scratch, "lines"))
     lines = spark.read.parquet(os.path.join(scratch, "lines"))
