@@ -102,10 +102,8 @@ def main(argv=None) -> None:
         print_rows(hits.orderBy("document_id"))
     elif args.job == "commands":
         cmds = spark.read.parquet(args.commands)
-        hits = commands.run_search_commands(read_saved_index(spark, args.index), cmds)
-        search.summarize_hits(hits, commands.search_queries(cmds), id_col="command_id").write.mode("overwrite").parquet(
-            args.output_path
-        )
+        postings = read_saved_index(spark, args.index)
+        search.summarize_hits(postings, commands.search_queries(cmds), id_col="command_id").write.mode("overwrite").parquet(args.output_path)
         print_rows(commands.unrecognised_commands(cmds))
 
 
